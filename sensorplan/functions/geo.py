@@ -75,3 +75,21 @@ def _inverse(x: Column, y: Column) -> tuple[Column, Column]:
         lat = lat + F.lit(delta) * F.sin(F.lit(2.0 * j) * chi)
     lon = F.lit(math.radians(CENTRAL_MERIDIAN_DEG)) + F.atan2(F.sinh(eta_p), F.cos(xi_p))
     return F.degrees(lat), F.degrees(lon)
+
+
+def utm32_sql(x: str, y: str) -> tuple[str, str]:
+    """The same inverse projection as SQL text over columns ``x`` and ``y`` (for reference queries)."""
+    r = SCALE * _RECT_RADIUS
+    xi = f"(({y}) - {FALSE_NORTHING!r}) / {r!r}"
+    eta = f"(({x}) - {FALSE_EASTING!r}) / {r!r}"
+    xi_p, eta_p = xi, eta
+    for j, beta in enumerate(_BETA, start=1):
+        k = 2.0 * j
+        xi_p = f"({xi_p} - {beta!r} * sin({k!r} * {xi}) * cosh({k!r} * {eta}))"
+        eta_p = f"({eta_p} - {beta!r} * cos({k!r} * {xi}) * sinh({k!r} * {eta}))"
+    chi = f"asin(sin({xi_p}) / cosh({eta_p}))"
+    lat = chi
+    for j, delta in enumerate(_DELTA, start=1):
+        lat = f"({lat} + {delta!r} * sin({2.0 * j!r} * {chi}))"
+    lon = f"({math.radians(CENTRAL_MERIDIAN_DEG)!r} + atan2(sinh({eta_p}), cos({xi_p})))"
+    return f"degrees({lat})", f"degrees({lon})"

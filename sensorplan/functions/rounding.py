@@ -12,6 +12,6 @@ def ratio(numerator: Column, denominator: Column, scale: int, precision: int = 1
     Both sides are cast to wide decimals first, so the quotient carries at
     least 18 fractional digits before the final rounding.
     """
-    num = numerator.cast("decimal(20,2)")
+    num = numerator.cast("decimal(28,2)")
     den = denominator.cast("decimal(20,0)")
     return F.round(F.try_divide(num, den), scale).cast(f"decimal({precision},{scale})")

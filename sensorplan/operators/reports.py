@@ -11,7 +11,7 @@ which also combines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorplan.functions.rounding import ratio
@@ -52,25 +52,42 @@ def investment_by_usage(pot: DataFrame) -> DataFrame:
     )
 
 
-def demand_by_sensor(lines: DataFrame, n: int | None = None) -> DataFrame:
-    """Per sensor name over unit sensor lines; a unit has one line per sensor id."""
-    per_unit = lines.groupBy("sensor", "unit_id").agg(
-        F.sum("qty").alias("qty"),
-        F.sum("cost_min").alias("cost_min"),
-        F.sum("cost_max").alias("cost_max"),
+def _first_in_row(items: str, key) -> Column:
+    """Each array element with a flag: true on the first element of its ``key`` within the row.
+
+    A unit's lines all sit in its own row, so "distinct units per key" becomes
+    a plain count of flagged elements: no (key, unit) shuffle is needed.
+    """
+    keys = F.transform(items, key)
+    return F.transform(
+        items, lambda x, i: F.struct(x.alias("item"), (F.array_position(keys, key(x)) == i + 1).alias("first"))
     )
-    agg = per_unit.groupBy("sensor").agg(
-        F.count(F.lit(1)).alias("n_units"),
-        F.sum("qty").alias("qty"),
-        F.sum("cost_min").cast(WIDE_COST).alias("cost_min"),
-        F.sum("cost_max").cast(WIDE_COST).alias("cost_max"),
+
+
+def demand_by_sensor(pot: DataFrame, n: int | None = None) -> DataFrame:
+    """Per sensor name: units needing it, total qty and costs over every unit's sensor lines.
+
+    A single aggregation keyed by the sensor name; partial sums leave each
+    map task with one row per sensor, whatever the number of units.
+    """
+    lines = pot.select(F.inline(_first_in_row("sensors", lambda s: s["sensor"])))
+    agg = lines.groupBy(F.col("item.sensor").alias("sensor")).agg(
+        F.count_if("first").alias("n_units"),
+        F.sum("item.qty").alias("qty"),
+        F.sum("item.cost_min").cast(WIDE_COST).alias("cost_min"),
+        F.sum("item.cost_max").cast(WIDE_COST).alias("cost_max"),
     )
     return _top(agg, n, F.col("qty").desc(), F.col("sensor").asc())
 
 
-def use_case_popularity(uc_lines: DataFrame, n: int | None = None) -> DataFrame:
-    per_unit = uc_lines.select("name", "category", "unit_id").distinct()
-    agg = per_unit.groupBy("name", "category").agg(F.count(F.lit(1)).alias("n_units"))
+def use_case_popularity(pot: DataFrame, n: int | None = None) -> DataFrame:
+    """Per (name, category) of assigned use cases: how many units it applies to."""
+    pairs = pot.select(
+        F.explode(F.array_distinct(F.transform("use_cases", lambda u: F.struct(u["name"].alias("name"), u["category"].alias("category"))))).alias("uc")
+    )
+    agg = pairs.groupBy(F.col("uc.name").alias("name"), F.col("uc.category").alias("category")).agg(
+        F.count(F.lit(1)).alias("n_units")
+    )
     return _top(agg, n, F.col("n_units").desc(), F.col("name").asc(), F.col("category").asc())
 
 
@@ -96,9 +113,12 @@ def facilities_by_usage(pot: DataFrame, n: int | None = None) -> DataFrame:
     return _top(agg, n, F.col("total_facilities").desc(), F.col("usage").asc())
 
 
-def category_reach(uc_lines: DataFrame) -> DataFrame:
-    per_unit = uc_lines.filter(F.col("category").isNotNull()).select("category", "unit_id").distinct()
-    return per_unit.groupBy("category").agg(F.count(F.lit(1)).alias("n_units"))
+def category_reach(pot: DataFrame) -> DataFrame:
+    """Per use-case category: units with at least one assigned use case of it."""
+    cats = pot.select(
+        F.explode(F.array_distinct(F.filter(F.transform("use_cases", lambda u: u["category"]), lambda c: c.isNotNull()))).alias("category")
+    )
+    return cats.groupBy("category").agg(F.count(F.lit(1)).alias("n_units"))
 
 
 def portfolio_totals(pot: DataFrame) -> DataFrame:

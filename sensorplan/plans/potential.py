@@ -146,6 +146,19 @@ SELECT p.unit_id, p.n_use_cases,
 FROM potential p LEFT JOIN add_totals a ON a.unit_id = p.unit_id
 """
 
+def _locate_sql() -> str:
+    from sensorplan.functions.geo import utm32_sql
+
+    cx, cy = "list_avg([p.x for p in points])", "list_avg([p.y for p in points])"
+    lat, lon = utm32_sql(cx, cy)
+    return "WITH " + POTENTIAL_CTES + f"""
+SELECT unit_id, {cx} AS centroid_x, {cy} AS centroid_y, {lat} AS latitude, {lon} AS longitude
+FROM cur WHERE points IS NOT NULL
+"""
+
+
+LOCATE_UNITS_SQL = _locate_sql()
+
 # ----------------------------------------------------------------- jobs
 
 
