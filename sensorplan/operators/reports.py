@@ -155,3 +155,37 @@ def tier_distribution(pot: DataFrame, rollup: DataFrame) -> DataFrame:
         tiers.join(counted, ["scale", "tier"], "left")
         .select("scale", "tier", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
     )
+
+
+def approx_buildings_by_municipality(pot: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per municipality: exact units and a HyperLogLog++ estimate of distinct buildings.
+
+    The sketch merges map-side and has a fixed size per group, so the cost
+    does not depend on how many buildings a municipality holds; small groups
+    are counted exactly by the sketch's sparse form.
+    """
+    rows = pot.filter(F.col("building_id").isNotNull() & F.col("municipality").isNotNull())
+    return rows.groupBy("municipality").agg(
+        F.count(F.lit(1)).alias("n_units"),
+        F.approx_count_distinct("building_id", rsd).cast("double").alias("n_buildings_approx"),
+    )
+
+
+def cost_quantiles_by_usage(pot: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per usage: exact units and approximate 50th, 90th and 99th percentiles of unit maximum cost.
+
+    ``percentile_approx`` keeps a bounded summary per group (rank error at
+    most n / ``accuracy``) and returns values that occur in the data.
+    """
+    rows = pot.filter(F.col("usage").isNotNull())
+    agg = rows.groupBy("usage").agg(
+        F.count(F.lit(1)).alias("n_units"),
+        F.percentile_approx("cost_max", [0.5, 0.9, 0.99], accuracy).alias("q"),
+    )
+    return agg.select(
+        "usage",
+        "n_units",
+        F.col("q")[0].cast("decimal(12,2)").alias("p50"),
+        F.col("q")[1].cast("decimal(12,2)").alias("p90"),
+        F.col("q")[2].cast("decimal(12,2)").alias("p99"),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,17 +30,20 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "sen
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that must survive lost executors write intermediate tables and
-    streaming checkpoints below it.  The setting is read from the session; a
-    job never invents a machine-local folder.
+    Jobs that must survive lost executors write intermediate tables, snapshots
+    and streaming checkpoints below it.  The setting is read from the session.
+    Only a local-mode session, where driver and executors share one machine,
+    gets a fresh folder of its own when the setting is absent; on a cluster an
+    absent setting is an error rather than a machine-local guess.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not path:
-        path = spark.sparkContext._jsc.sc().conf().get(CHECKPOINT_CONF, "")
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="sensorplan-shared-")
+        spark.conf.set(CHECKPOINT_CONF, path)
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

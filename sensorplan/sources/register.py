@@ -7,8 +7,9 @@ current version of a unit is its row with the greatest ``changed_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorplan.functions.text import is_uuid
 from sensorplan.sources.tables import REGISTER_UNITS
@@ -106,3 +107,48 @@ def export_outcomes(rows: DataFrame, known_usages: DataFrame) -> DataFrame:
             .when(bld_bad, F.lit("building_id")),
         )
     )
+
+
+def quarantine_reason(outcomes: DataFrame) -> Column:
+    """``bad_uuid:<column>`` for a quarantined row."""
+    return F.concat(F.col("reason"), F.lit(":"), F.col("column"))
+
+
+def ingest_to(rows: DataFrame, known_usages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Ingest an export into ``path``: the units table and the quarantine table, in one pass.
+
+    Kept and quarantined rows are written together, partitioned by outcome,
+    with overwrite, so a rerun after a stop replaces the folder instead of
+    appending to it.  Dropped rows (NULL or unknown usage) are not written.
+    Returns both tables as read back.
+    """
+    outcomes = export_outcomes(rows, known_usages).filter(F.col("outcome") != F.lit("dropped"))
+    tagged = outcomes.select(
+        *[
+            F.when(F.col("outcome") == F.lit("kept"), F.lower(c)).otherwise(F.col(c)).alias(c)
+            if c in ("register_id", "building_id")
+            else F.col(c)
+            for c in UNIT_COLUMNS
+        ],
+        F.when(F.col("outcome") == F.lit("quarantined"), quarantine_reason(outcomes)).alias("reason"),
+        "outcome",
+    )
+    tagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    spark = rows.sparkSession
+    schema = T.StructType(
+        list(REGISTER_UNITS.fields)
+        + [T.StructField("reason", T.StringType()), T.StructField("outcome", T.StringType())]
+    )
+    stored = spark.read.schema(schema).parquet(path)
+    kept = stored.filter(F.col("outcome") == F.lit("kept")).select(*UNIT_COLUMNS)
+    quarantined = stored.filter(F.col("outcome") == F.lit("quarantined")).select(*UNIT_COLUMNS, "reason")
+    return kept, quarantined
+
+
+def export_quality(rows: DataFrame, known_usages: DataFrame) -> DataFrame:
+    """Rows per ingest outcome, reason and column of one export (a handful of groups)."""
+    return (
+        export_outcomes(rows, known_usages)
+        .groupBy("outcome", "reason", "column")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
