@@ -97,6 +97,10 @@ SELECT unit_id, register_id, building_id, municipality, address, points, usage,
 FROM potential
 """
 
+STREAM_POTENTIAL_SNAPSHOT_SQL = "WITH " + POTENTIAL_CTES + """
+SELECT unit_id, municipality, usage, n_use_cases, n_sensor_types, n_sensors, cost_min, cost_max FROM potential
+"""
+
 SENSOR_DEMAND_LINES_SQL = "WITH " + POTENTIAL_CTES + """
 SELECT unit_id, use_case_id, sensor_id, basis, qty FROM demand
 """

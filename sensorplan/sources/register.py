@@ -25,6 +25,19 @@ def normalise_ids(df: DataFrame) -> DataFrame:
     )
 
 
+def version_order() -> Column:
+    """The order of a unit's versions: change time (none counts as oldest), then a hash of the row.
+
+    Equal change times only occur on identical copies, so the hash merely
+    makes the choice deterministic; batch and streaming jobs share it.
+    """
+    others = [c for c in UNIT_COLUMNS if c != "unit_id"]
+    return F.struct(
+        F.coalesce(F.col("changed_at"), F.lit(_OLDEST_TEXT).cast("timestamp")).alias("t"),
+        F.xxhash64(*others).alias("h"),
+    )
+
+
 def latest_unit_versions(rows: DataFrame) -> DataFrame:
     """One row per ``unit_id``: the version with the greatest ``changed_at``.
 
@@ -37,7 +50,7 @@ def latest_unit_versions(rows: DataFrame) -> DataFrame:
     choice is still deterministic.
     """
     others = [c for c in UNIT_COLUMNS if c not in ("unit_id",)]
-    order = F.struct(F.coalesce(F.col("changed_at"), F.lit(_OLDEST_TEXT).cast("timestamp")).alias("t"), F.xxhash64(*others).alias("h"))
+    order = version_order()
     latest = rows.groupBy("unit_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in others]), order).alias("v")
     )
