@@ -9,6 +9,7 @@ compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorplan.operators import buildings as b
 from sensorplan.operators import filters as flt
@@ -426,9 +427,21 @@ def scope_units(spark: SparkSession, tables_dir: str, kind: str = "all", value:
     return flt.scope_units(potential(spark, tables_dir), kind, value)
 
 
-def resolve_building(spark: SparkSession, tables_dir: str, kind: str = "address", text: str | None = None) -> DataFrame:
-    """The one building an address search points to, if exactly one."""
-    return flt.resolve_building(potential(spark, tables_dir), kind, text)
+# Stands for "no text given": search the address of the unit with the lowest id.
+FIRST_UNIT_ADDRESS = object()
+
+
+def resolve_building(spark: SparkSession, tables_dir: str, kind: str = "address", text=FIRST_UNIT_ADDRESS) -> DataFrame:
+    """The one building an address search points to, if exactly one.
+
+    Called without a text, the job searches the address of the current unit
+    with the lowest id (read with one aggregate), so an unattended run still
+    searches the whole portfolio.  An explicit NULL or empty text gives no row.
+    """
+    pot = potential(spark, tables_dir)
+    if text is FIRST_UNIT_ADDRESS:
+        text = pot.filter(F.col("address").isNotNull()).agg(F.min_by("address", "unit_id")).first()[0]
+    return flt.resolve_building(pot, kind, text)
 
 
 def municipality_list(spark: SparkSession, tables_dir: str) -> DataFrame:
