@@ -124,12 +124,12 @@ def bundle_candidates(need: DataFrame, cat: Catalog) -> DataFrame:
     )
 
 
-def _best_packing(options: Column) -> Column:
-    """The best set of pairwise disjoint options (an array sorted by bundle id).
+def _disjoint_sets(options: Column) -> Column:
+    """Every set of pairwise disjoint options, with its summed gains.
 
-    Folds the options into every disjoint set that can be built from them:
-    each option extends every set it does not overlap.  Only disjoint sets
-    are ever formed, so the work is the number of such sets, not 2^n.
+    Folds the options one by one: each option extends every set it does not
+    overlap.  Only disjoint sets are ever formed, so the work is the number
+    of such sets, not 2^n.
     """
     zero = F.lit(0).cast(WIDE_COST)
     start = F.array(
@@ -153,16 +153,19 @@ def _best_packing(options: Column) -> Column:
         )
         return F.concat(acc, grown).cast(_PACKING_DDL)
 
-    sets = F.aggregate(options, start, extend)
+    return F.aggregate(options, start, extend)
+
+
+def _best_of(sets: Column) -> Column:
+    """The ids of the best set: largest gains, then fewest bundles, then the smallest ids."""
 
     def rank(p: Column) -> Column:
-        # Largest gains, then fewest bundles, then the smallest ids (negated ids compare the other way).
+        # Negated ids compare the other way, so the largest rank holds the smallest ids.
         return F.struct(
             p["gmax"], p["gmin"], (-F.size(p["ids"])).alias("fewer"), F.transform(p["ids"], lambda i: -i).alias("ids")
         )
 
-    top = F.array_max(F.transform(sets, rank))
-    return F.filter(sets, lambda p: rank(p) == top)[0]
+    return F.array_max(F.transform(sets, rank))["ids"]
 
 
 def purchase_plan(pot: DataFrame, cat: Catalog) -> DataFrame:
@@ -188,8 +191,9 @@ def purchase_plan(pot: DataFrame, cat: Catalog) -> DataFrame:
     )
     empty = F.array().cast(options.schema["options"].dataType)
     df = needs.join(options, "building_id", "left").withColumn("options", F.coalesce("options", empty))
-    df = df.withColumn("_best", _best_packing(F.col("options")))
-    df = df.withColumn("_chosen", F.filter("options", lambda o: F.array_contains(F.col("_best.ids"), o["bundle_id"])))
+    df = df.withColumn("_sets", _disjoint_sets(F.col("options")))
+    df = df.withColumn("_best", F.transform(_best_of(F.col("_sets")), lambda i: -i))
+    df = df.withColumn("_chosen", F.filter("options", lambda o: F.array_contains(F.col("_best"), o["bundle_id"])))
 
     def rest(s: Column) -> Column:
         covering = F.filter("_chosen", lambda o: F.array_contains(o["covered"], s["sensor_id"]))
