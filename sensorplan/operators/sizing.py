@@ -205,13 +205,20 @@ def potential(units: DataFrame, cat: Catalog, merge: str = "max") -> DataFrame:
             "n_use_cases": F.coalesce(F.col("n_use_cases"), F.lit(0)).cast("int"),
         }
     ).drop("sensors")
-    group_terms = F.transform(
+    # Each quantity is computed once per element; costs are derived from it in a second pass.
+    group_qty = F.transform(
         "groups",
+        lambda g: F.struct(
+            g["n"].alias("n"), _merged_qty(g["bases"], merge).alias("qty"), g["price_min"].alias("pmin"), g["price_max"].alias("pmax")
+        ),
+    )
+    group_terms = F.transform(
+        group_qty,
         lambda g: F.struct(
             g["n"].alias("n"),
-            (_merged_qty(g["bases"], merge) * g["n"]).alias("q"),
-            (_merged_qty(g["bases"], merge).cast("decimal(10,0)") * g["price_min"]).cast(WIDE_COST).alias("cmin"),
-            (_merged_qty(g["bases"], merge).cast("decimal(10,0)") * g["price_max"]).cast(WIDE_COST).alias("cmax"),
+            (g["qty"] * g["n"]).alias("q"),
+            (g["qty"].cast("decimal(10,0)") * g["pmin"]).cast(WIDE_COST).alias("cmin"),
+            (g["qty"].cast("decimal(10,0)") * g["pmax"]).cast(WIDE_COST).alias("cmax"),
         ),
     )
     df = df.withColumn("_terms", group_terms)
@@ -223,16 +230,16 @@ def potential(units: DataFrame, cat: Catalog, merge: str = "max") -> DataFrame:
             "cost_min": F.aggregate("_terms", zero, lambda acc, t: (acc + t["cmin"]).cast(WIDE_COST)).cast(COST),
             "cost_max": F.aggregate("_terms", zero, lambda acc, t: (acc + t["cmax"]).cast(WIDE_COST)).cast(COST),
             "sensors": F.transform(
-                "_sensors",
-                lambda s: _sized_sensor(s, merge),
+                F.transform("_sensors", lambda s: F.struct(s.alias("s"), _merged_qty(s["bases"], merge).alias("qty"))),
+                _sized_sensor,
             ),
         }
     )
     return df.drop("_sensors", "_terms", "groups")
 
 
-def _sized_sensor(s: Column, merge: str) -> Column:
-    qty = _merged_qty(s["bases"], merge)
+def _sized_sensor(e: Column) -> Column:
+    s, qty = e["s"], e["qty"]
     return F.struct(
         s["sensor_id"].alias("sensor_id"),
         s["sensor"].alias("sensor"),
