@@ -14,7 +14,9 @@ changes nothing.
 * :func:`run_municipality_stream` needs to withdraw a unit's old
   contribution when a newer version arrives.  A per-unit stateful operator
   (``applyInPandasWithState``) remembers the contribution last counted and
-  emits the difference; micro-batches then add those differences to a
+  emits the difference.  A stateless ``mapInPandas`` step before it keeps
+  each unit's newest row per Arrow batch, a map-side combine, so copies of
+  one unit do not all travel to the task holding its state; micro-batches then add those differences to a
   small, versioned totals table (one row per municipality).
 
 Both write their checkpoint and tables below a root folder in the shared
@@ -26,6 +28,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +133,19 @@ def _cents(value) -> int:
     return int((Decimal(value) * 100).to_integral_value()) if value is not None else 0
 
 
+def _newest_per_unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side combine: keep each unit's newest row within every Arrow batch.
+
+    Stateless, so it may run before the stateful operator.  Many copies or
+    versions of one unit inside a task reach the shuffle as one row per
+    batch, and a hot unit cannot pile its rows onto the task that holds its
+    state.  Vectorised pandas; no per-row Python.
+    """
+    for pdf in batches:
+        if not pdf.empty:
+            yield pdf.sort_values(["unit_id", "t", "h"]).drop_duplicates("unit_id", keep="last")
+
+
 def _contribution_changes(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
@@ -138,28 +154,30 @@ def _contribution_changes(
     for pdf in batches:
         if pdf.empty:
             continue
-        top = pdf.sort_values(["t", "h"], ascending=False).iloc[0]
-        if best is None or (top["t"], top["h"]) > (best["t"], best["h"]):
-            best = top
+        t, h = pdf["t"].to_numpy(), pdf["h"].to_numpy()
+        i = int(np.lexsort((h, t))[-1]) if len(t) > 1 else 0
+        order = (int(t[i]), int(h[i]))
+        if best is None or order > best[0]:
+            best = (order, pdf["municipality"].iat[i], pdf["n_sensors"].iat[i], pdf["cost_min"].iat[i], pdf["cost_max"].iat[i])
     if best is None:
         return
     old = state.get if state.exists else None
-    if old is not None and (int(best["t"]), int(best["h"])) <= (old[0], old[1]):
+    (t_new, h_new), municipality, n_sensors, cost_min, cost_max = best
+    if old is not None and (t_new, h_new) <= (old[0], old[1]):
         return
-    out = []
-    if old is not None:
-        out.append((old[2], -1, -old[3], -old[4], -old[5]))
-    new = (
-        int(best["t"]),
-        int(best["h"]),
-        best["municipality"] if pd.notna(best["municipality"]) else None,
-        int(best["n_sensors"]),
-        _cents(best["cost_min"]),
-        _cents(best["cost_max"]),
-    )
-    out.append((new[2], 1, new[3], new[4], new[5]))
+    new = (t_new, h_new, municipality if isinstance(municipality, str) else None, int(n_sensors), _cents(cost_min), _cents(cost_max))
+    if old is None:
+        rows = {"municipality": [new[2]], "d_units": [1], "d_sensors": [new[3]], "d_cost_min": [new[4]], "d_cost_max": [new[5]]}
+    else:
+        rows = {
+            "municipality": [old[2], new[2]],
+            "d_units": [-1, 1],
+            "d_sensors": [-old[3], new[3]],
+            "d_cost_min": [-old[4], new[4]],
+            "d_cost_max": [-old[5], new[5]],
+        }
     state.update(new)
-    yield pd.DataFrame(out, columns=["municipality", "d_units", "d_sensors", "d_cost_min", "d_cost_max"])
+    yield pd.DataFrame(rows)
 
 
 def run_municipality_stream(
@@ -182,7 +200,8 @@ def run_municipality_stream(
         "cost_min",
         "cost_max",
     )
-    deltas = sized.groupBy("unit_id").applyInPandasWithState(
+    combined = sized.mapInPandas(_newest_per_unit, sized.schema)
+    deltas = combined.groupBy("unit_id").applyInPandasWithState(
         _contribution_changes, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     versions = f"{root}/totals"
