@@ -255,3 +255,40 @@ def purchase_plan(pot: DataFrame, cat: Catalog) -> DataFrame:
         _wide(F.col("all_separate_cost_min") - F.col("bundle_cost_min") - F.col("separate_cost_min")).alias("saving_min"),
         _wide(F.col("all_separate_cost_max") - F.col("bundle_cost_max") - F.col("separate_cost_max")).alias("saving_max"),
     )
+
+
+def building_municipality(pot: DataFrame) -> DataFrame:
+    """Each building's municipality: the binary maximum of its units' non-NULL codes, as in the rollup."""
+    return (
+        pot.filter(F.col("building_id").isNotNull())
+        .groupBy("building_id")
+        .agg(F.max("municipality").alias("municipality"))
+    )
+
+
+def plans_by_municipality(plans: DataFrame, pot: DataFrame) -> DataFrame:
+    """Per municipality of the buildings: the summed purchase plans against buying everything separately.
+
+    Plans and building municipalities are both one row per building, so the
+    join is keyed by building; the totals are a partial aggregation, so a
+    municipality with a large share of the buildings sends one row per task.
+    A building whose units carry no municipality is summed under NULL.
+    """
+    joined = plans.join(building_municipality(pot), "building_id", "left")
+    bundles_bought = F.aggregate("bundles", F.lit(0).cast("bigint"), lambda acc, b: acc + b["qty"])
+    sums = [
+        "bundle_cost_min",
+        "bundle_cost_max",
+        "plan_cost_min",
+        "plan_cost_max",
+        "all_separate_cost_min",
+        "all_separate_cost_max",
+        "saving_min",
+        "saving_max",
+    ]
+    return joined.groupBy("municipality").agg(
+        F.count(F.lit(1)).alias("n_buildings"),
+        F.count(F.when(F.col("n_bundles") > 0, F.lit(1))).alias("n_buildings_with_bundles"),
+        F.sum(bundles_bought).alias("bundles_bought"),
+        *[_wide(F.sum(c)).alias(c) for c in sums],
+    )
