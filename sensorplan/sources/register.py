@@ -41,20 +41,21 @@ def version_order() -> Column:
 def latest_unit_versions(rows: DataFrame) -> DataFrame:
     """One row per ``unit_id``: the version with the greatest ``changed_at``.
 
-    A single hash-partitioned aggregation on ``unit_id``.  ``max_by`` merges
-    map-side, so a unit repeated many times is reduced before the shuffle and
-    no task ever holds all versions of a hot key.  The result does not depend
-    on row order or on how the rows are split into batches, which makes
-    re-applying the same rows idempotent.  Ties on ``changed_at`` are exact
-    copies by the register's contract; the whole row then breaks the tie so the
-    choice is still deterministic.
+    A single hash-partitioned aggregation on ``unit_id`` with one ``max_by``
+    per column.  ``max_by`` merges map-side, so a unit repeated many times is
+    reduced before the shuffle and no task ever holds all versions of a hot
+    key.  Keeping one aggregate per column, rather than one over a struct of
+    the whole row, lets the optimizer drop the columns a job never reads, so
+    a report over two columns scans only those (plus ``unit_id`` and
+    ``changed_at``).  Ties on ``changed_at`` are exact copies by the
+    register's contract, so every column comes from the same version; a
+    missing ``changed_at`` counts as oldest.  The result does not depend on
+    row order or batching, which makes re-applying the same rows idempotent.
     """
-    others = [c for c in UNIT_COLUMNS if c not in ("unit_id",)]
-    order = version_order()
-    latest = rows.groupBy("unit_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), order).alias("v")
-    )
-    return normalise_ids(latest.select("unit_id", *[F.col(f"v.{c}").alias(c) for c in others]))
+    others = [c for c in UNIT_COLUMNS if c != "unit_id"]
+    order = F.coalesce(F.col("changed_at"), F.lit(_OLDEST_TEXT).cast("timestamp"))
+    latest = rows.groupBy("unit_id").agg(*[F.max_by(c, order).alias(c) for c in others])
+    return normalise_ids(latest.select("unit_id", *others))
 
 
 def merge_versions(current: DataFrame, changes: DataFrame) -> DataFrame:
