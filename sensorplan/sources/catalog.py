@@ -87,6 +87,11 @@ def catalog_from_frames(frames: dict[str, DataFrame], check_size: bool = True) -
             counted = part if counted is None else counted.unionByName(part)
         sizes = [row["n"] for row in counted.collect()]
         broadcastable = max(sizes) <= BROADCAST_ROW_LIMIT
+    if broadcastable:
+        # A table within the bound is worked on in one task: a single partition
+        # already satisfies every grouping and join among catalog tables, so
+        # deriving the usage plan and bundle terms needs no shuffle at all.
+        tables = {name: df.coalesce(1) for name, df in tables.items()}
     return Catalog(
         sensors=tables["sensor_types"],
         use_cases=tables["use_cases"],
