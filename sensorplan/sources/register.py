@@ -48,7 +48,7 @@ def latest_unit_versions(rows: DataFrame) -> DataFrame:
     the whole row, lets the optimizer drop the columns a job never reads, so
     a report over two columns scans only those (plus ``unit_id`` and
     ``changed_at``).  Ties on ``changed_at`` are exact copies by the
-    register's contract, so every column comes from the same version; a
+    register's guarantee, so every column comes from the same version; a
     missing ``changed_at`` counts as oldest.  The result does not depend on
     row order or batching, which makes re-applying the same rows idempotent.
     """
