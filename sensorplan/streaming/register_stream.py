@@ -10,14 +10,16 @@ changes nothing.
   micro-batch sizes the units it touched with the broadcast usage plan and
   writes them to a change log folder named by batch id, with overwrite, so
   a batch replayed after a restart replaces its own output.  Compaction
-  takes each unit's row from its newest batch and publishes a snapshot.
+  takes each unit's row from its newest batch, starting from the last
+  published snapshot and reading only newer batches, and publishes a new one.
 * :func:`run_municipality_stream` needs to withdraw a unit's old
   contribution when a newer version arrives.  A per-unit stateful operator
   (``applyInPandasWithState``) remembers the contribution last counted and
   emits the difference.  A stateless ``mapInPandas`` step before it keeps
   each unit's newest row per Arrow batch, a map-side combine, so copies of
-  one unit do not all travel to the task holding its state; micro-batches then add those differences to a
-  small, versioned totals table (one row per municipality).
+  one unit do not all travel to the task holding its state.  Micro-batches
+  then add those differences to a small, versioned totals table (one row
+  per municipality).
 
 Both write their checkpoint and tables below a root folder in the shared
 folder; restarting with the same root resumes without losing or repeating rows.
@@ -25,6 +27,7 @@ folder; restarting with the same root resumes without losing or repeating rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from decimal import Decimal
 
@@ -107,20 +110,34 @@ def run_potential_stream(
 
 
 def compact_potential_log(spark: SparkSession, root: str) -> DataFrame:
-    """Each unit's row from its newest batch, written and published as the current snapshot."""
+    """Each unit's row from its newest batch, written to a new folder and published as current.
+
+    Compaction is incremental: it starts from the snapshot last published
+    under ``root`` and reads only the change-log batches written after the
+    newest batch that snapshot holds (the log is partitioned by batch, so
+    older batches are pruned), so its cost follows the units and the new
+    changes, not the stream's whole history.  The new snapshot goes to a new
+    folder and the pointer moves only once it is complete.
+    """
     schema = (
         "unit_id bigint, municipality string, usage string, n_use_cases int, n_sensor_types int, "
         "n_sensors int, cost_min decimal(12,2), cost_max decimal(12,2), batch bigint"
     )
     log = spark.read.schema(schema).parquet(f"{root}/changes")
-    latest = log.groupBy("unit_id").agg(
-        F.max_by(F.struct(*SNAPSHOT_STREAM_COLUMNS[1:]), F.col("batch")).alias("r")
-    )
-    table = latest.select("unit_id", *[F.col(f"r.{c}").alias(c) for c in SNAPSHOT_STREAM_COLUMNS[1:]])
-    path = f"{root}/snapshot"
+    previous = snapshots.current_snapshot_path(spark, root)
+    rows = log
+    if previous is not None:
+        before = spark.read.schema(schema).parquet(previous)
+        done = before.agg(F.max("batch")).first()[0]
+        if done is not None:
+            rows = before.unionByName(log.filter(F.col("batch") > F.lit(done)))
+    cols = [*SNAPSHOT_STREAM_COLUMNS[1:], "batch"]
+    latest = rows.groupBy("unit_id").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
+    table = latest.select("unit_id", *[F.col(f"r.{c}").alias(c) for c in cols])
+    path = f"{root}/snapshot-{uuid.uuid4().hex}"
     snapshots.write_table(table, path)
     snapshots.publish(spark, root, path)
-    return spark.read.schema(schema.rsplit(",", 1)[0]).parquet(path)
+    return spark.read.schema(schema).parquet(path).drop("batch")
 
 
 # ----------------------------------------------------------------- municipality totals
