@@ -148,3 +148,15 @@ def test_purchase_plan_by_hand(units, cat):
     assert (b1.plan_cost_min, b1.plan_cost_max) == (D("1550.00"), D("2700.00"))
     assert (b1.all_separate_cost_min, b1.all_separate_cost_max) == (D("1950.00"), D("3400.00"))
     assert (b1.saving_min, b1.saving_max) == (D("400.00"), D("700.00"))
+
+
+def test_itemized_bundle_options_by_hand(units, cat):
+    opts = {r.bundle_id: r for r in bundles.bundle_options(sizing.potential(units, cat), cat, "itemized").collect()}
+    klima, pir = opts[1], opts[2]
+    # Without a PIR part both rules agree.
+    assert (klima.qty, klima.replaces, klima.saving_min, klima.saving_max) == (1, ["CO2", "Temp"], D("50.00"), D("750.00"))
+    # PIR is named and priced as Motion and takes Motion's qty 2; Temp (4) does not limit it further.
+    assert (pir.qty, pir.replaces) == (2, ["Motion", "Temp"])
+    assert (pir.bundle_cost_min, pir.bundle_cost_max) == (D("1000.00"), D("1400.00"))
+    assert (pir.separate_cost_min, pir.separate_cost_max) == (D("1000.00"), D("1600.00"))
+    assert (pir.saving_min, pir.saving_max) == (D("-400.00"), D("600.00"))
