@@ -160,3 +160,23 @@ def test_itemized_bundle_options_by_hand(units, cat):
     assert (pir.bundle_cost_min, pir.bundle_cost_max) == (D("1000.00"), D("1400.00"))
     assert (pir.separate_cost_min, pir.separate_cost_max) == (D("1000.00"), D("1600.00"))
     assert (pir.saving_min, pir.saving_max) == (D("-400.00"), D("600.00"))
+
+
+def test_rule_cost_impact_by_hand(units, cat):
+    from sensorplan.operators.rule_impact import rule_cost_impact
+
+    rules = {(r.use_case_id, r.sensor_id): r for r in rule_cost_impact(units, cat).collect()}
+    # Leak is inactive, so its rule is not in force.
+    assert (11, 3) not in rules
+    # Indeklima -> Temp (per 100 m²) leads the Vand rule by 2, 5 and 4 in units 1, 5 and 6 and ties in unit 4.
+    t = rules[(10, 1)]
+    assert (t.n_units, t.n_units_binding, t.qty_saved, t.cost_min_saved, t.cost_max_saved) == (4, 3, 11, D("1100.00"), D("2200.00"))
+    # Vand -> Temp only sets the quantity in unit 2, where it is Temp's only rule.
+    v = rules[(11, 1)]
+    assert (v.n_units, v.n_units_binding, v.qty_saved, v.cost_max_saved) == (5, 1, 1, D("200.00"))
+    # Motion's only rule, by toilets (at least one): 2 + 1 + 2 + 1.
+    m = rules[(12, 23)]
+    assert (m.n_units_binding, m.qty_saved, m.cost_min_saved, m.cost_max_saved) == (4, 6, D("2400.00"), D("3600.00"))
+    # Door has no price: deleting its rule saves sensors but no money.
+    door = rules[(12, 4)]
+    assert (door.qty_saved, door.cost_max_saved) == (4, D("0.00"))
