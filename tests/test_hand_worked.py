@@ -180,3 +180,15 @@ def test_rule_cost_impact_by_hand(units, cat):
     # Door has no price: deleting its rule saves sensors but no money.
     door = rules[(12, 4)]
     assert (door.qty_saved, door.cost_max_saved) == (4, D("0.00"))
+
+
+def test_building_matrix_by_hand(units, cat):
+    from sensorplan.operators.drilldown import building_matrix
+
+    cells = {(r.use_case, r.sensor): r.qty for r in building_matrix(sizing.potential(units, cat), cat).collect() if r.building_id == "b1"}
+    assert len(cells) == 15
+    # A line adds its whole qty under every use case it serves: unit 1's Temp (3) serves Indeklima and Vand.
+    assert cells[("Indeklima", "Temp")] == 3 and cells[("Indeklima", "CO2")] == 1
+    assert cells[("Vand", "Temp")] == 4 and cells[("Vand", "CO2")] == 0
+    assert (cells[("Sikring", "Door")], cells[("Sikring", "Presence")], cells[("Sikring", "Motion")]) == (1, 1, 2)
+    assert sum(cells.values()) == 3 + 1 + 4 + 1 + 1 + 2
