@@ -192,3 +192,12 @@ def test_building_matrix_by_hand(units, cat):
     assert cells[("Vand", "Temp")] == 4 and cells[("Vand", "CO2")] == 0
     assert (cells[("Sikring", "Door")], cells[("Sikring", "Presence")], cells[("Sikring", "Motion")]) == (1, 1, 2)
     assert sum(cells.values()) == 3 + 1 + 4 + 1 + 1 + 2
+
+
+def test_output_columns_are_the_documented_ones(units, cat):
+    from sensorplan.operators.purchase import PLAN_COLUMNS
+    from sensorplan.operators.rule_impact import IMPACT_COLUMNS, rule_cost_impact
+
+    assert purchase_plan(sizing.potential(units, cat), cat).columns == list(PLAN_COLUMNS)
+    assert rule_cost_impact(units, cat).columns == list(IMPACT_COLUMNS)
+    assert sizing.compute_potential(units, cat).columns == list(sizing.POTENTIAL_COLUMNS)
