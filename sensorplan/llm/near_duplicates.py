@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 75  # per cent of the union
 UNIVERSE = 1 << 22  # slots that both permutations shuffle
 BAND_ROWS, BANDS = 6, 70  # a pair at 75 % misses every band with probability 1.1e-6
+PLANE = 7  # 64-bit words that hold one bit of every coordinate
+MOST_UNLIKE = 119  # of 420 coordinates, cut to two bits: five standard deviations above a pair at 75 %
 
 _tables: dict[str, np.ndarray] = {}
 
@@ -51,6 +54,27 @@ def _band_keys(signatures: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _planes(signatures: np.ndarray) -> np.ndarray:
+    """The two lowest bits of every coordinate, packed: first all low bits, then all high ones."""
+    packed = np.zeros((len(signatures), 2, PLANE * 8), dtype=np.uint8)
+    for k in range(2):
+        bits = np.packbits((signatures >> np.uint32(k)).astype(np.uint8) & 1, axis=1)
+        packed[:, k, : bits.shape[1]] = bits
+    return packed.reshape(len(signatures), 2 * PLANE * 8).view(np.int64)
+
+
+def _unlike(a: str, b: str) -> Column:
+    """How many coordinates of two packed signatures differ."""
+    words = [F.expr(f"bit_count(({a}[{k}] ^ {b}[{k}]) | ({a}[{k + PLANE}] ^ {b}[{k + PLANE}]))") for k in range(PLANE)]
+    return reduce(Column.__add__, words)
+
+
+def _lists(rows: np.ndarray, filled: np.ndarray) -> pa.Array:
+    """A list column with the next row of ``rows`` where ``filled``, else an empty list."""
+    ends = np.concatenate([[0], np.cumsum(filled * rows.shape[1])])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rows.ravel()))
+
+
 def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     data, at = buffers(batch.column("text"))
     for first, last in row_groups(at, 1 << 20):
@@ -67,15 +91,17 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
             if len(shingles):
                 signatures.append(signature(shingles))
-        bands = _band_keys(np.array(signatures)) if signatures else np.zeros((0, BANDS), np.int64)
+        rows = np.array(signatures, dtype=np.uint32).reshape(-1, BAND_ROWS * BANDS)
         filled = np.array([key is not None for key in keys], dtype=np.int64)
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.concatenate([[0], np.cumsum(filled * BANDS)]), pa.int32()), pa.array(bands.ravel())
-        )
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("node"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists],
-            names=["doc_id", "node", "n_shingles", "set_key", "bands"],
-        )
+        columns = {
+            "doc_id": batch.column("doc_id"),
+            "node": batch.column("node"),
+            "n_shingles": pa.array(sizes, pa.int64()),
+            "set_key": pa.array(keys, pa.binary()),
+            "bands": _lists(_band_keys(rows), filled),
+            "planes": _lists(_planes(rows), filled),
+        }
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,19 +115,15 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the exact ``shared`` and ``total`` shingle counts to pairs of nodes ``a`` and ``b``."""
-    pairs = stored(pairs, "pairs")
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = stored(
-        texts.join(nodes, "node", "left_semi").mapInArrow(_shingle_sets, "node long, shingles array<long>"),
-        "shingles",
-    )
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The exact Jaccard distance ``away`` of pairs of nodes ``a`` and ``b``, and whether they are ``similar``."""
+    both = F.size(F.array_union("set_a", "set_b"))
+    shared = F.size("set_a") + F.size("set_b") - both
     return stored(
-        pairs.join(sets.toDF("b", "set_b"), "b")
+        pairs.distinct()
+        .join(sets.toDF("b", "set_b"), "b")
         .join(sets.toDF("a", "set_a"), "a")
-        .withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
-        .select("a", "b", "shared", (F.size("set_a") + F.size("set_b") - F.col("shared")).alias("total")),
+        .select("a", "b", (1 - shared / both).alias("away"), (100 * shared >= MIN_SIMILARITY * both).alias("similar")),
         "compared",
     )
 
@@ -111,33 +133,32 @@ def _node() -> Column:
     return F.coalesce("doc_id", -1 - F.pmod(F.xxhash64("text"), F.lit(1 << 62)))
 
 
-def _candidates_across(members: DataFrame, compared: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of bucket members that may be similar although neither is the bucket's hub.
+def _links(members: DataFrame, signatures: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between similar nodes that meet in a bucket, enough to connect all that belong together.
 
-    Pairs already in one component need no check.  Jaccard distance is a metric, so two
-    sets whose known distances to the hub differ by more than the largest allowed
-    distance cannot be similar either.
+    Each node is first compared with its lead, the hub that it meets most often, which joins
+    almost every group of copies with one comparison a node.  Where a bucket still holds
+    several components, nodes of different ones are compared, each pair once, unless their
+    sizes or whole signatures rule a link out.
     """
-    most = 1 - MIN_SIMILARITY / 100 + 1e-9
-    placed = stored(
-        members.where("hub != node")
-        .join(compared.select(F.col("a").alias("hub"), F.col("b").alias("node"), "shared", "total"), ["hub", "node"])
-        .join(components, "node", "left")
-        .select("bucket", "node", "n", F.coalesce("component", "node").alias("component"), (1 - F.col("shared") / F.col("total")).alias("away")),
-        "placed",
+    votes = members.where("hub != node").groupBy("node", "hub").count()
+    leads = votes.groupBy("node").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("b"))
+    first = _compared(leads.select(F.col("node").alias("a"), "b"), sets).where("similar")
+    placed = members.join(connected_components(first), "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("component")
     )
     several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    left = placed.join(several, "bucket", "left_semi")
-    right = left.toDF("bucket", "other", "other_n", "other_component", "other_away")
-    return (
+    left = stored(placed.join(several.select("bucket"), "bucket", "left_semi").join(signatures, "node"), "mixed")
+    right = left.select("bucket", *(F.col(c).alias(f"{c}_b") for c in left.columns if c != "bucket"))
+    across = (
         left.join(right, "bucket")
-        .where("component < other_component")
-        .where(F.abs(F.col("away") - F.col("other_away")) <= most)
-        .where(100 * F.least("n", "other_n") >= MIN_SIMILARITY * F.greatest("n", "other_n"))
-        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-        .distinct()
-        .join(compared, ["a", "b"], "left_anti")
+        .where("component < component_b")
+        .where(100 * F.least("n", "n_b") >= MIN_SIMILARITY * F.greatest("n", "n_b"))
+        .where(_unlike("planes", "planes_b") <= MOST_UNLIKE)
+        .where(F.array_min(F.array_intersect("bands", "bands_b")) == F.col("bucket"))
+        .select(F.col("node").alias("a"), F.col("node_b").alias("b"))
     )
+    return first.union(_compared(across, sets).where("similar"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -147,9 +168,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     (the smallest id reachable over links) and ``kept`` (the document with that id).
 
     Documents with equal sets collapse first.  The rest meet in buckets, one per band of
-    the circulant MinHash signature, and each member is compared with the bucket's
-    smallest document.  Only members that this leaves in different components are compared
-    with each other, so a large group of copies costs one comparison per member.
+    the circulant MinHash signature, and links are confirmed on the full sets.
 
     Letters A-Z are lower-cased.  A text of fewer than five words is one shingle; an empty or
     null text has none and stays alone.  Rows that share an id are one document.  A row
@@ -158,24 +177,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(_node().alias("node"), "doc_id", "text")
     sketches = stored(
-        texts.mapInArrow(_sketch, "doc_id long, node long, n_shingles long, set_key binary, bands array<long>"),
+        texts.mapInArrow(_sketch, "doc_id long, node long, n_shingles long, set_key binary, bands array<long>, planes array<long>"),
         "sketches",
     )
     sets = sketches.where("set_key is not null")
     classes = sets.groupBy("set_key").agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"))
-    buckets = sets.groupBy("set_key").agg(
-        F.min("node").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")
-    ).select(F.explode("bands").alias("bucket"), "node", "n")
+    signatures = sets.groupBy("set_key").agg(
+        F.min("node").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "planes"))
+    ).select("node", F.col("n_shingles").alias("n"), "bands", "planes")
+    buckets = signatures.select(F.explode("bands").alias("bucket"), "node")
     hubs = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
     members = stored(buckets.join(hubs.drop("size"), "bucket"), "members")
 
-    same = F.expr(f"100 * shared >= {MIN_SIMILARITY} * total")
-    texts = texts.select("node", "text")
-    with_hub = _compared(members.where("hub != node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), texts)
-    components = connected_components(with_hub.where(same))
-    across = _compared(_candidates_across(members, with_hub, components), texts).where(same)
-    if not across.isEmpty():
-        components = connected_components(with_hub.where(same).select("a", "b").union(across.select("a", "b")))
+    # The documents that meet another one grow with the corpus, so they are never broadcast.
+    nodes = members.select("node").distinct().hint("merge")
+    sets = stored(
+        texts.select("node", "text").join(nodes, "node", "left_semi").mapInArrow(_shingle_sets, "node long, shingles array<long>"),
+        "shingles",
+    )
+    components = connected_components(_links(members, signatures, sets))
 
     linked = components.join(classes, "node")
     least = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -196,7 +216,6 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     groups = near_duplicates(docs.where(~wordless))
     kept = groups.where("kept").select(F.col("doc_id").alias("node")).distinct()
-    unnamed = F.col("node") < 0
     marked = docs.where(~wordless).withColumns({"node": _node(), "text_key": F.md5("text")})
     single = marked.join(kept, "node", "left_semi").dropDuplicates(["node", "text_key"])
     return single.select(docs.columns).union(docs.where(wordless))
