@@ -82,9 +82,10 @@ def cutoffs(measures: DataFrame, labels: DataFrame, strata: int = 16) -> DataFra
     Too few labels leave a language without cut-offs.
     """
     judged = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("good"))
-    level = lambda name: F.least(F.lit(STEPS), F.floor(F.ln(F.col(name) / 0.005) / log(1.2)) + 1)
+    steps = lambda name: F.least(F.lit(STEPS), F.floor(F.ln(F.col(name) / 0.005) / log(1.2)) + 1)
+    level = lambda name: F.when(F.col(name) >= 0.005, steps(name)).otherwise(0)
     tried = F.explode(
-        F.array(*(F.struct(F.lit(name).alias("measure"), F.coalesce(F.greatest(F.lit(0), level(name)), F.lit(0)).alias("level")) for name in MEASURES))
+        F.array(*(F.struct(F.lit(name).alias("measure"), level(name).alias("level")) for name in MEASURES))
     ).alias("tried")
     counts = (
         measures.join(judged, "doc_id")
