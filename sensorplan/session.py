@@ -47,6 +47,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def path_status(spark: SparkSession, path: str):
+    """Hadoop's status of ``path`` in whatever store holds it, or None if nothing is there.
+
+    Errors other than absence are raised, so a failed read is never taken for an empty table.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.getFileStatus(target) if system.exists(target) else None
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"

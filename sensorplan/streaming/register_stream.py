@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sensorplan.session import path_status
 from sensorplan.operators import sizing
 from sensorplan.sources import snapshots
 from sensorplan.sources.catalog import Catalog
@@ -249,11 +250,10 @@ _TOTALS_SCHEMA = "municipality string, n_units long, n_sensors long, cost_min_ce
 
 def _latest_totals(spark: SparkSession, versions: str, before: int) -> DataFrame:
     """The totals table as of the newest version written before batch ``before``."""
-    try:
+    newest = None
+    if path_status(spark, versions) is not None:
         table = spark.read.schema(_TOTALS_SCHEMA).parquet(versions)
         newest = table.filter(F.col("v") < before).agg(F.max("v")).first()[0]
-    except Exception:
-        newest = None
     if newest is None:
         return spark.createDataFrame([], _TOTALS_SCHEMA).drop("v")
     return table.filter(F.col("v") == F.lit(newest)).drop("v")
