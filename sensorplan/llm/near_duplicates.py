@@ -19,8 +19,11 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 75  # per cent of the union
 UNIVERSE = 1 << 22  # slots that both permutations shuffle
 BAND_ROWS, BANDS = 6, 70  # a pair at 75 % misses every band with probability 1.1e-6
-PLANE = 7  # 64-bit words that hold one bit of every coordinate
-MOST_UNLIKE = 119  # of 420 coordinates, cut to two bits: five standard deviations above a pair at 75 %
+COORDINATES = 840  # the bands use the first half; whole signatures are compared on all
+COORDINATE_BITS = 3  # kept of every coordinate for that comparison
+PLANE = 14  # 64-bit words that hold one bit of every coordinate
+MOST_UNLIKE = 244  # coordinates that differ: a pair at 75 % has more with probability 4.7e-7
+
 
 _tables: dict[str, np.ndarray] = {}
 
@@ -33,7 +36,7 @@ def _circulant(width: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(_tables["shifted"], width)
 
 
-def signature(shingles: np.ndarray, width: int = BAND_ROWS * BANDS) -> np.ndarray:
+def signature(shingles: np.ndarray, width: int = COORDINATES) -> np.ndarray:
     """All MinHash coordinates of a set: coordinate ``k`` uses the second permutation shifted by ``k``.
 
     The first permutation is the bijective mix of the shingle hash, cut to the universe's slots.
@@ -47,7 +50,7 @@ def signature(shingles: np.ndarray, width: int = BAND_ROWS * BANDS) -> np.ndarra
 
 
 def _band_keys(signatures: np.ndarray) -> np.ndarray:
-    bands = signatures.reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
+    bands = signatures[:, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
     keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2])
     for k in range(BAND_ROWS):
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, k])
@@ -55,18 +58,18 @@ def _band_keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def _planes(signatures: np.ndarray) -> np.ndarray:
-    """The two lowest bits of every coordinate, packed: first all low bits, then all high ones."""
-    packed = np.zeros((len(signatures), 2, PLANE * 8), dtype=np.uint8)
-    for k in range(2):
+    """The lowest bits of every coordinate, packed: first all lowest bits, then all second ones, and so on."""
+    packed = np.zeros((len(signatures), COORDINATE_BITS, PLANE * 8), dtype=np.uint8)
+    for k in range(COORDINATE_BITS):
         bits = np.packbits((signatures >> np.uint32(k)).astype(np.uint8) & 1, axis=1)
         packed[:, k, : bits.shape[1]] = bits
-    return packed.reshape(len(signatures), 2 * PLANE * 8).view(np.int64)
+    return packed.reshape(len(signatures), COORDINATE_BITS * PLANE * 8).view(np.int64)
 
 
 def _unlike(a: str, b: str) -> Column:
     """How many coordinates of two packed signatures differ."""
-    words = [F.expr(f"bit_count(({a}[{k}] ^ {b}[{k}]) | ({a}[{k + PLANE}] ^ {b}[{k + PLANE}]))") for k in range(PLANE)]
-    return reduce(Column.__add__, words)
+    differ = lambda k: " | ".join(f"({a}[{at}] ^ {b}[{at}])" for at in range(k, COORDINATE_BITS * PLANE, PLANE))
+    return reduce(Column.__add__, (F.expr(f"bit_count({differ(k)})") for k in range(PLANE)))
 
 
 def _lists(rows: np.ndarray, filled: np.ndarray) -> pa.Array:
@@ -91,7 +94,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
             if len(shingles):
                 signatures.append(signature(shingles))
-        rows = np.array(signatures, dtype=np.uint32).reshape(-1, BAND_ROWS * BANDS)
+        rows = np.array(signatures, dtype=np.uint32).reshape(-1, COORDINATES)
         filled = np.array([key is not None for key in keys], dtype=np.int64)
         columns = {
             "doc_id": batch.column("doc_id"),
