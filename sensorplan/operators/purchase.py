@@ -193,7 +193,9 @@ def purchase_plan(pot: DataFrame, cat: Catalog) -> DataFrame:
     df = needs.join(options, "building_id", "left").withColumn("options", F.coalesce("options", empty))
     df = df.withColumn("_sets", _disjoint_sets(F.col("options")))
     df = df.withColumn("_best", F.transform(_best_of(F.col("_sets")), lambda i: -i))
-    df = df.withColumn("_chosen", F.filter("options", lambda o: F.array_contains(F.col("_best"), o["bundle_id"])))
+    # The one-element array has the search run once a building; inside the filter it would run for every option.
+    picked = lambda best: F.filter("options", lambda o: F.array_contains(best, o["bundle_id"]))
+    df = df.withColumn("_chosen", F.transform(F.array("_best"), picked)[0])
 
     def rest(s: Column) -> Column:
         covering = F.filter("_chosen", lambda o: F.array_contains(o["covered"], s["sensor_id"]))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorplan.functions.rounding import ratio
-from sensorplan.functions.tiers import BUILDING_TIER_LABELS, UNIT_TIER_LABELS, unit_tier
+from sensorplan.functions.tiers import BUILDING_TIER_LABELS, UNIT_TIER_LABELS, building_tier, unit_tier
 
 WIDE_COST = "decimal(22,2)"
 
@@ -136,25 +136,28 @@ def portfolio_totals(pot: DataFrame) -> DataFrame:
     )
 
 
-def tier_distribution(pot: DataFrame, rollup: DataFrame) -> DataFrame:
+def tier_distribution(pot: DataFrame) -> DataFrame:
     """Units and buildings per tier, every tier listed (0 when empty).
 
-    Both sides are aggregated to at most five rows before they meet the fixed
-    list of tiers, so the outer join is between tiny tables.
+    One aggregate per building counts its units in each unit tier and sums its
+    cost, so both scales come from a single pass over the potential.  Units
+    without a building are counted as units only.
     """
-    spark = pot.sparkSession
-    units = pot.groupBy(unit_tier("cost_max").alias("tier")).agg(F.count(F.lit(1)).alias("n"))
-    units = units.withColumn("scale", F.lit("unit"))
-    buildings = rollup.groupBy("tier").agg(F.count(F.lit(1)).alias("n")).withColumn("scale", F.lit("building"))
-    tiers = spark.createDataFrame(
-        [("unit", t) for t in UNIT_TIER_LABELS] + [("building", t) for t in BUILDING_TIER_LABELS],
-        "scale string, tier string",
-    )
-    counted = units.unionByName(buildings)
-    return (
-        tiers.join(counted, ["scale", "tier"], "left")
-        .select("scale", "tier", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    in_tier = {f"_units_{k}": unit_tier("cost_max") == label for k, label in enumerate(UNIT_TIER_LABELS)}
+    per_building = pot.groupBy("building_id").agg(
+        *[F.count_if(hit).alias(name) for name, hit in in_tier.items()],
+        F.sum("cost_max").cast(WIDE_COST).alias("cost_max"),
     )
+    is_building = F.col("building_id").isNotNull()
+    counts = [("unit", label, F.sum(name)) for label, name in zip(UNIT_TIER_LABELS, in_tier, strict=True)] + [
+        ("building", label, F.count_if(is_building & (building_tier("cost_max") == label))) for label in BUILDING_TIER_LABELS
+    ]
+    totals = per_building.agg(*[n.alias(f"_{k}") for k, (_, _, n) in enumerate(counts)])
+    rows = [
+        F.struct(F.lit(scale).alias("scale"), F.lit(label).alias("tier"), F.coalesce(F.col(f"_{k}"), F.lit(0)).cast("bigint").alias("n"))
+        for k, (scale, label, _) in enumerate(counts)
+    ]
+    return totals.select(F.inline(F.array(*rows)))
 
 
 def approx_buildings_by_municipality(pot: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -354,8 +354,7 @@ def usage_share(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
 
 def tier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and buildings per investment tier."""
-    pot = potential(spark, tables_dir)
-    return reports.tier_distribution(pot, b.building_rollup(pot))
+    return reports.tier_distribution(potential(spark, tables_dir))
 
 
 # ----------------------------------------------------------------- positions

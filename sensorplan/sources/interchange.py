@@ -76,34 +76,42 @@ def to_documented_json(pot: DataFrame) -> DataFrame:
     )
 
 
-def from_documented_json(docs: DataFrame) -> DataFrame:
-    """Parse the JSON text columns back into typed arrays with the internal field names."""
+def with_parsed_lists(docs: DataFrame) -> DataFrame:
+    """Add the typed lists ``read_use_cases`` and ``read_sensors``, with the internal field names."""
     ucs = F.from_json("use_cases", USE_CASES_JSON_SCHEMA)
     sens = F.from_json("iot_sensors", SENSORS_JSON_SCHEMA)
-    return docs.select(
-        "unit_id",
-        F.transform(
-            ucs,
-            lambda u: F.struct(
-                u["id"].alias("use_case_id"),
-                u["navn"].alias("name"),
-                u["kategori"].alias("category"),
-                u["relevans"].alias("relevance"),
-                u["link"].alias("link"),
+    return docs.withColumns(
+        {
+            "read_use_cases": F.transform(
+                ucs,
+                lambda u: F.struct(
+                    u["id"].alias("use_case_id"),
+                    u["navn"].alias("name"),
+                    u["kategori"].alias("category"),
+                    u["relevans"].alias("relevance"),
+                    u["link"].alias("link"),
+                ),
             ),
-        ).alias("use_cases"),
-        F.transform(
-            sens,
-            lambda s: F.struct(
-                s["id"].alias("sensor_id"),
-                s["type"].alias("sensor"),
-                s["antal"].alias("qty"),
-                s["pris_min"].alias("price_min"),
-                s["pris_max"].alias("price_max"),
-                s["pris_total_min"].alias("cost_min"),
-                s["pris_total_max"].alias("cost_max"),
-                s["er_primaer"].alias("is_primary"),
-                s["for_use_cases"].alias("use_case_ids"),
+            "read_sensors": F.transform(
+                sens,
+                lambda s: F.struct(
+                    s["id"].alias("sensor_id"),
+                    s["type"].alias("sensor"),
+                    s["antal"].alias("qty"),
+                    s["pris_min"].alias("price_min"),
+                    s["pris_max"].alias("price_max"),
+                    s["pris_total_min"].alias("cost_min"),
+                    s["pris_total_max"].alias("cost_max"),
+                    s["er_primaer"].alias("is_primary"),
+                    s["for_use_cases"].alias("use_case_ids"),
+                ),
             ),
-        ).alias("sensors"),
+        }
+    )
+
+
+def from_documented_json(docs: DataFrame) -> DataFrame:
+    """Parse the JSON text columns back into typed arrays with the internal field names."""
+    return with_parsed_lists(docs).select(
+        "unit_id", F.col("read_use_cases").alias("use_cases"), F.col("read_sensors").alias("sensors")
     )

@@ -141,6 +141,36 @@ def test_json_keeps_empty_lists_and_nulls(spark, odd_dir):
     assert docs.filter(F.col("iot_sensors") == "[]").count() > 0
 
 
+def test_exported_json_is_read_back_from_its_files(spark, odd_dir):
+    docs = lifecycle.potential_json_interchange(spark, odd_dir).collect()
+    for row in docs:
+        assert [u["id"] for u in json.loads(row.use_cases)] == [u.use_case_id for u in row.read_use_cases]
+        assert [(s["id"], s["antal"]) for s in json.loads(row.iot_sensors)] == [(s.sensor_id, s.qty) for s in row.read_sensors]
+
+
+# ----------------------------------------------------------------- publication
+
+
+def test_a_stopped_publication_leaves_the_previous_snapshot_current(spark, tmp_path):
+    root = str(tmp_path)
+    assert snapshots.current_snapshot_path(spark, root) is None
+    for name in ("first", "second"):
+        snapshots.publish(spark, root, name)
+    # A writer that stops half-way leaves only Spark's temporary folder behind.
+    unfinished = tmp_path / snapshots.POINTER / "stopped" / "_temporary" / "0" / "task_0"
+    unfinished.mkdir(parents=True)
+    (unfinished / "part-0.json").write_text('{"number": 3, "path": "third"}')
+    assert snapshots.current_snapshot_path(spark, root) == "second"
+    snapshots.publish(spark, root, "fourth")
+    assert snapshots.current_snapshot_path(spark, root) == "fourth"
+
+
+def test_a_full_refresh_can_be_found_by_later_jobs(spark, small_dir):
+    stored = lifecycle.refresh_potential_snapshot(spark, small_dir)
+    path = snapshots.current_snapshot_path(spark, snapshots.snapshot_root(spark))
+    assert sorted(stored.inputFiles()) == sorted(snapshots.read_snapshot(spark, path).inputFiles())
+
+
 # ----------------------------------------------------------------- estimates
 
 EXACT_BUILDINGS_SQL = "WITH " + POTENTIAL_CTES + """

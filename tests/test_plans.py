@@ -67,3 +67,9 @@ def test_purchase_plan_shuffles_the_register_three_times_at_most(spark, small_di
     scans, text = register_scans(drilldown.bundle_purchase_plan(spark, small_dir))
     assert not any(node in text for node in PYTHON_NODES)
     assert scans and all(len(shuffles) <= 3 for _, shuffles in scans)
+
+
+def test_tiers_of_units_and_buildings_come_from_one_scan(spark, small_dir, plain_plans):
+    scans, text = register_scans(portfolio.tier_distribution(spark, small_dir))
+    assert not any(node in text for node in PYTHON_NODES)
+    assert len(scans) == 1
