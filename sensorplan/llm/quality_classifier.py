@@ -2,29 +2,47 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorplan.llm.storage import stored
-from sensorplan.llm.texthash import buffers, mixed, row_groups, word_hashes
+from sensorplan.llm.texthash import buffers, row_groups, word_hashes
 
 MOST_LABELLED = 20_000  # labelled documents that the classifier is fitted on
-BUCKETS = 1 << 18  # hashed words
+MOST_TELLING = 20_000  # words that speak against a document, per fault
+TELLING = 15.0  # likelihood ratio from which a word tells: chance gives it once in ten thousand words
 SITE_PRIOR, PATH_PRIOR = 50, 50  # documents that a site's and a path's prior count for
-FEATURES = 5
+FAULTS = ("poor", "toxic")
+SHAPES = 4  # features that need no word list
+
+
+class Fault(NamedTuple):
+    """What the classifier learned about one fault."""
 
+    words: np.ndarray  # sorted hashes of telling words
+    weights: np.ndarray
+    slopes: np.ndarray
 
-def _telling(weights: np.ndarray) -> float:
-    """The evidence of the five worst words: a few telling words decide, not the length."""
-    return float(np.maximum(np.sort(weights)[-5:], 0).sum())
+    def evidence(self, words: np.ndarray) -> float:
+        """The weight of the five most telling words: a few decide, not the length of the text."""
+        if not len(self.words):
+            return 0.0
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return float(np.sort(self.weights[at[self.words[at] == words]])[-5:].sum())
 
+    def chance(self, shapes: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
+        values = np.column_stack([shapes, [self.evidence(own) for own in words]])
+        return 1 / (1 + np.exp(-np.clip(values @ self.slopes, -30, 30)))
 
-def _features(column: pa.Array, weights: np.ndarray | None) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Text features of each row, and its distinct hashed words."""
+
+def _shapes(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Features of each text's form, and its distinct words as hashes."""
     data, at = buffers(column)
-    values, found = np.zeros((len(at) - 1, FEATURES)), []
+    values, found = np.zeros((len(at) - 1, SHAPES)), []
     values[:, 0] = 1
     symbol = np.zeros(256, bool)
     symbol[list(b"#*$%&|<>!=_~^{}[]\\")] = True
@@ -33,18 +51,15 @@ def _features(column: pa.Array, weights: np.ndarray | None) -> tuple[np.ndarray,
         for row in range(first, last):
             text = data[at[row] : at[row + 1]]
             own = words[begin[row - first] : begin[row - first + 1]]
-            distinct = np.unique(mixed(own) & np.uint64(BUCKETS - 1)).astype(np.int64)
-            found.append(distinct)
+            found.append(np.unique(own.view(np.int64)))
             if len(own):
                 values[row, 1] = min(symbol[text].sum() / len(own), 1)
                 values[row, 2] = min(((text >= 65) & (text <= 90)).sum() / len(own), 1)
-                values[row, 3] = 1 - len(distinct) / len(own)
-                if weights is not None:
-                    values[row, 4] = _telling(weights[distinct])
+                values[row, 3] = 1 - len(found[-1]) / len(own)
     return values, found
 
 
-def _fitted(values: np.ndarray, bad: np.ndarray) -> np.ndarray:
+def _slopes(values: np.ndarray, bad: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton's method, with a small ridge."""
     weights = np.zeros(values.shape[1])
     for _ in range(30):
@@ -55,37 +70,70 @@ def _fitted(values: np.ndarray, bad: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Fit word and feature weights on at most ``MOST_LABELLED`` labelled documents.
+def _telling_words(rows: DataFrame, fault: str) -> tuple[np.ndarray, np.ndarray]:
+    """Words that texts with a fault hold more often than others, and by how much (log odds)."""
+    total, bad = rows.agg(F.count("*"), F.coalesce(F.sum(fault), F.lit(0))).first()
+    with_bad, with_good = F.col("bad") + 0.5, F.col("n") - F.col("bad") + 0.5
+    share = (bad + 1) / (total + 2)
+    both = with_bad + with_good
+    ratio = 2 * (with_bad * F.ln(with_bad / (both * share)) + with_good * F.ln(with_good / (both * (1 - share))))
+    odds = F.ln(with_bad / (bad + 1)) - F.ln(with_good / (total - bad + 1))
+    counts = rows.select(F.explode("words").alias("word"), fault).groupBy("word").agg(F.count("*").alias("n"), F.sum(fault).alias("bad"))
+    found = (
+        counts.where("bad >= 3")
+        .select("word", odds.alias("odds"), ratio.alias("ratio"))
+        .where((F.col("odds") > 0) & (F.col("ratio") >= TELLING))
+        .orderBy(F.desc("ratio"), "word")
+        .limit(MOST_TELLING)
+        .toArrow()
+    )
+    order = np.argsort(found["word"].to_numpy())
+    return found["word"].to_numpy()[order], found["odds"].to_numpy()[order]
+
 
-    A document is bad if any label calls it toxic or of low quality.  Word weights come from one
-    half of the sample and feature weights from the other, so the words' evidence is not overrated.
+def fit_classifier(docs: DataFrame, labels: DataFrame) -> list[Fault]:
+    """Learn each fault, low quality and toxicity, from at most ``MOST_LABELLED`` labelled documents.
+
+    The two have different signs, so each has its own words and weights.  A document has a fault if
+    any of its labels says so.  Words are learned from one half of the sample and weights from the
+    other, so the words' evidence is not overrated.  Equal texts count once.  A fault that no label
+    shows is left out.
     """
     judged = (
         labels.where("doc_id is not null")
         .groupBy("doc_id")
-        .agg(F.max(F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 1).otherwise(0)).alias("bad"))
+        .agg(
+            F.max(F.when(F.col("quality") == 0, 1).otherwise(0)).alias("poor"),
+            F.max(F.when(F.col("toxic") == 1, 1).otherwise(0)).alias("toxic"),
+        )
     )
-    sample = docs.select("doc_id", "text").join(judged.orderBy(F.xxhash64("doc_id")).limit(MOST_LABELLED), "doc_id").select("text", "bad")
+    sample = docs.select("doc_id", "text").join(judged.orderBy(F.xxhash64("doc_id")).limit(MOST_LABELLED), "doc_id")
+    texts = sample.groupBy(F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"), *(F.max(fault).alias(fault) for fault in FAULTS))
 
     def prepared(batches):
         for batch in batches:
-            values, words = _features(batch.column("text"), None)
-            yield pa.RecordBatch.from_pydict({"bad": batch.column("bad"), "features": pa.array(list(values)), "words": pa.array(words, pa.list_(pa.int64()))})
-
-    rows = sample.mapInArrow(prepared, "bad int, features array<double>, words array<long>")
-    table = rows.orderBy(F.xxhash64("words", "features")).toArrow().combine_chunks()
-    bad = table["bad"].to_numpy().astype(float)
-    words = [row.values.to_numpy() for row in table["words"]]
-    counts = np.zeros((2, BUCKETS))
-    for label, own in zip(bad[::2], words[::2], strict=True):
-        counts[int(label), own] += 1
-    good_total, bad_total = (bad[::2] == 0).sum(), (bad[::2] == 1).sum()
-    weights = np.log((counts[1] + 0.5) / (bad_total + 1)) - np.log((counts[0] + 0.5) / (good_total + 1))
-    weights[counts[1] < 3] = 0  # too rare to tell
-    values = np.array(table["features"].to_pylist(), dtype=float).reshape(-1, FEATURES)
-    values[:, 4] = [_telling(weights[own]) for own in words]
-    return weights, _fitted(values[1::2], bad[1::2])
+            shapes, words = _shapes(batch.column("text"))
+            columns = {"shapes": pa.array(list(shapes), pa.list_(pa.float64())), "words": pa.array(words, pa.list_(pa.int64()))}
+            yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in ("key", *FAULTS)} | columns)
+
+    rows = stored(texts.mapInArrow(prepared, "key long, poor int, toxic int, shapes array<double>, words array<long>"), "labelled")
+    lists = {fault: _telling_words(rows.where("key % 2 = 0"), fault) for fault in FAULTS}
+    words = [Fault(*lists[fault], np.zeros(0)) for fault in FAULTS]
+
+    def weighed(batches):
+        for batch in batches:
+            own = [row.values.to_numpy() for row in batch.column("words")]
+            evidence = {f"{fault}_words": pa.array([known.evidence(w) for w in own], pa.float64()) for fault, known in zip(FAULTS, words, strict=True)}
+            yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in ("key", *FAULTS, "shapes")} | evidence)
+
+    other = rows.where("key % 2 != 0").mapInArrow(weighed, "key long, poor int, toxic int, shapes array<double>, poor_words double, toxic_words double")
+    table = other.orderBy("key").toArrow()
+    shapes = np.array(table["shapes"].to_pylist(), dtype=float).reshape(-1, SHAPES)
+    return [
+        Fault(*lists[fault], _slopes(np.column_stack([shapes, table[f"{fault}_words"].to_numpy()]), table[fault].to_numpy().astype(float)))
+        for fault in FAULTS
+        if table[fault].to_numpy().any()
+    ]
 
 
 def _logit(p: Column) -> Column:
@@ -101,14 +149,16 @@ def judged_documents(docs: DataFrame, labels: DataFrame, site: str = "source", p
     they have.  The path's posterior then replaces the prior inside the document's own odds.
 
     Null sites and paths are groups of their own.  Texts without words carry no evidence of their
-    own beyond the classifier's constant.  Without labels everything has even odds and is kept.
+    own beyond the classifier's constants.  Without labels all documents count as good.
     """
-    weights, slopes = fit_classifier(docs, labels)
-    shared = docs.sparkSession.sparkContext.broadcast((weights, slopes))
+    faults = docs.sparkSession.sparkContext.broadcast(fit_classifier(docs, labels))
 
     def score(text: pa.Array) -> pa.Array:
-        words, features = shared.value
-        return pa.array(1 / (1 + np.exp(np.clip(_features(text, words)[0] @ features, -30, 30))))
+        shapes, words = _shapes(text)
+        good = np.ones(len(text))
+        for fault in faults.value:
+            good *= 1 - fault.chance(shapes, words)
+        return pa.array(good)
 
     scored = docs.withColumn("text_good", F.arrow_udf(score, "double")("text"))
     paths = stored(scored.groupBy(site, path).agg(F.sum("text_good").alias("sum"), F.count("*").alias("n")), "paths")
