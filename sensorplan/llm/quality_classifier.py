@@ -17,7 +17,7 @@ MOST_TELLING = 20_000  # words that speak against a document, per fault
 TELLING = 15.0  # likelihood ratio from which a word tells: chance gives it once in ten thousand words
 SITE_PRIOR, PATH_PRIOR = 50, 50  # documents that a site's and a path's prior count for
 FAULTS = ("poor", "toxic")
-SHAPES = 4  # features that need no word list
+SHAPES = 5  # features that need no word list
 
 
 class Fault(NamedTuple):
@@ -56,6 +56,7 @@ def _shapes(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
                 values[row, 1] = min(symbol[text].sum() / len(own), 1)
                 values[row, 2] = min(((text >= 65) & (text <= 90)).sum() / len(own), 1)
                 values[row, 3] = 1 - len(found[-1]) / len(own)
+                values[row, 4] = np.log(len(found[-1])) / 10  # the more words, the more of them tell by chance
     return values, found
 
 
