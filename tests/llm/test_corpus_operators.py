@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sensorplan.llm import captures, columns, decontamination, mixing, near_duplicates, personal_data, quality_rules, repeated_passages, url_rules
+from sensorplan.llm import captures, columns, decontamination, mixing, near_duplicates, personal_data, quality_classifier, quality_rules, repeated_passages, url_rules
 from sensorplan.llm.components import connected_components
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -107,6 +107,28 @@ def test_votes_that_agree_count_as_reliable():
     assert belief[1, 1, 1] > belief[1, 1, 0] > 0.9 > 0.1 > belief[0, 0, 1] > belief[0, 0, 0]
 
 
+def test_classifier_tells_both_faults_on_unseen_documents(spark):
+    # Made up for the test: every fifth text holds insults, every seventh is cluttered with symbols.
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefg", k=5)) for _ in range(400)]
+    rows = []
+    for k in range(1500):
+        text = rng.choices(words, k=rng.randint(30, 300))
+        if k % 5 == 0:
+            text[3:3] = rng.sample(["zounds", "zwretch", "zrogue", "zknave"], k=3)
+        if k % 7 == 0:
+            text = [f"{word}$$$" for word in text]
+        rows.append((k, " ".join(text), f"s{k % 3}", "xx", int(k % 7 != 0), int(k % 5 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, quality int, toxic int")
+    docs = table.drop("quality", "toxic").union(spark.createDataFrame([(None, None, None, None), (-1, "", None, "xx")], table.schema[:4]))
+    labels = table.where("doc_id < 1000").select("doc_id", "quality", "toxic")
+    judged = {row.doc_id: row.kept for row in quality_classifier.judged_documents(docs, labels).collect()}
+    assert len(judged) == 1502
+    unseen = [judged[k] == (k % 5 != 0 and k % 7 != 0) for k in range(1000, 1500)]
+    assert sum(unseen) >= 490
+    assert quality_classifier.judged_documents(docs, labels.limit(0)).where("not kept").isEmpty()
+
+
 def test_urls_match_a_plain_rule_search(spark):
     urls = ["http://a.EXAMPLE.com/en/1?x", "https://www.example.com/en/", "http://x.net/es/2#t", "http://com/", "x.com/", None, "ftp://org", "http://b.com"]
     found = {row.url: (row.host, row.path, row.rule, row.verdict) for row in url_rules.judged_urls(spark.createDataFrame([(u,) for u in urls], "url string")).collect()}
