@@ -108,7 +108,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame) -> list[Fault]:
             F.max(F.when(F.col("toxic") == 1, 1).otherwise(0)).alias("toxic"),
         )
     )
-    sample = docs.select("doc_id", "text").join(judged.orderBy(F.xxhash64("doc_id")).limit(MOST_LABELLED), "doc_id")
+    chosen = judged.orderBy(F.xxhash64("doc_id")).limit(MOST_LABELLED)  # so many short rows at most, hence the broadcast
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = sample.groupBy(F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"), *(F.max(fault).alias(fault) for fault in FAULTS))
 
     def prepared(batches):
