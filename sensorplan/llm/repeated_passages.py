@@ -57,6 +57,8 @@ def _runs_of(data: np.ndarray, at: np.ndarray, length: int, anchor: int) -> tupl
     row = np.searchsorted(at, start, side="right") - 1
     whole = start < last[row]
     start, end, row = start[whole], end[whole], row[whole]
+    if anchor == length:  # all windows of a run are one string, so runs of any length are equal
+        return least[start], least[start], row, start, end - start
     run = mixed((sums[end + length - 1] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
     return least[start], run, row, start, end - start
 

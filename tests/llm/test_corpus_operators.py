@@ -71,18 +71,35 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(row) for row in connected_components(links).collect()} == {(k, 0) for k in range(41)} | {(99, 99), (100, 99)}
 
 
-def test_repeated_passages_match_every_window(docs):
-    first: dict[bytes, int] = {}
-    expected = {}
-    for row in sorted(docs.collect(), key=lambda row: row.doc_id):
+def left_by_every_window(docs) -> Counter:
+    """Brute force: ids with the bytes outside all 50-byte windows that a document with a smaller id has too."""
+    first: dict[bytes, float] = {}
+    expected = Counter()
+    order = lambda row: float("inf") if row.doc_id is None else row.doc_id
+    for row in sorted(docs.collect(), key=order):
         text = (row.text or "").encode()
         covered = bytearray(len(text))
         for k in range(len(text) - 49):
-            if first.setdefault(text[k : k + 50], row.doc_id) < row.doc_id:
+            if first.setdefault(text[k : k + 50], order(row)) < order(row):
                 covered[k : k + 50] = b"\1" * 50
-        expected[row.doc_id] = bytes(byte for byte, gone in zip(text, covered, strict=True) if not gone)
-    found = repeated_passages.remove_repeated_passages(docs).collect()
-    assert {row.doc_id: bytes(row.kept) for row in found} == expected
+        expected[row.doc_id, bytes(byte for byte, gone in zip(text, covered, strict=True) if not gone)] += 1
+    return expected
+
+
+def left_by_operator(docs) -> Counter:
+    return Counter((row.doc_id, bytes(row.kept)) for row in repeated_passages.remove_repeated_passages(docs).collect())
+
+
+def test_repeated_passages_match_every_window(docs):
+    assert left_by_operator(docs) == left_by_every_window(docs)
+
+
+def test_runs_of_one_byte_match_at_any_length(spark):
+    texts = ["a" + "-" * 60 + "b", "c" + "-" * 70 + "d", "-" * 200, "e" + "-" * 49, "f" + "=-" * 40 + "g", "h" + "=-" * 55, "." * 51, "i" + "." * 300 + "j"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = left_by_every_window(docs)
+    assert expected[1, b"cd"] == 1
+    assert left_by_operator(docs.coalesce(1)) == left_by_operator(docs.repartition(8)) == expected
 
 
 def test_personal_data_matches_plain_patterns(spark):
