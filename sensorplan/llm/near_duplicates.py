@@ -168,7 +168,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose sets of five-word shingles overlap by 75 % of their union or more.
 
     Returns one row per row of ``docs`` with ``doc_id``, ``n_shingles``, ``component_id``
-    (the smallest id reachable over links) and ``kept`` (the document with that id).
+    (the smallest id reachable over links) and ``kept`` (the document that stands for its group:
+    the one with that id).
 
     Documents with equal sets collapse first.  The rest meet in buckets, one per band of
     the circulant MinHash signature, and links are confirmed on the full sets.
@@ -176,8 +177,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Letters A-Z are lower-cased.  A text of fewer than five words is one shingle; an empty or
     null text has none and stays alone.  Rows that share an id are one document.  A row
     without an id takes part; its group's ``component_id`` comes from the others, or is null,
-    in which case the row is kept.  An empty table gives an empty result.
+    in which case one text of the group is kept.  An empty table gives an empty result.
     """
+    return _grouped(docs).drop("node")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The result of :func:`near_duplicates` with the ``node`` of every row."""
     texts = docs.select(_node().alias("node"), "doc_id", "text")
     sketches = stored(
         texts.mapInArrow(_sketch, "doc_id long, node long, n_shingles long, set_key binary, bands array<long>, planes array<long>"),
@@ -202,12 +208,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     linked = components.join(classes, "node")
     least = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    placed = classes.join(components.join(least, "component").select("node", "component_id"), "node", "left")
-    named = placed.select("set_key", F.coalesce("component_id", "first_id").alias("component_id"))
-    grouped = sketches.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-    component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
+    placed = classes.join(components.join(least, "component"), "node", "left")
+    named = placed.select(
+        "set_key",
+        F.coalesce("component_id", "first_id").alias("component_id"),
+        F.coalesce("component_id", "first_id", "component", "node").alias("kept_node"),
+    )
+    grouped = sketches.select("node", "doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
+    alone = F.col("set_key").isNull()
+    return grouped.select(
+        "node",
+        "doc_id",
+        "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        (alone | (F.col("node") == F.col("kept_node"))).alias("kept"),
     )
 
 
@@ -217,8 +231,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Fully repeated rows count as copies.  Columns are those of ``docs``.
     """
     wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    groups = near_duplicates(docs.where(~wordless))
-    kept = groups.where("kept").select(F.col("doc_id").alias("node")).distinct()
+    kept = _grouped(docs.where(~wordless)).where("kept").select("node").distinct()
     marked = docs.where(~wordless).withColumns({"node": _node(), "text_key": F.md5("text")})
     single = marked.join(kept, "node", "left_semi").dropDuplicates(["node", "text_key"])
     return single.select(docs.columns).union(docs.where(wordless))

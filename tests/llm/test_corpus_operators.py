@@ -66,6 +66,18 @@ def test_rows_without_an_id_join_groups(spark):
     assert Counter((row.doc_id, row.component_id, row.kept) for row in found) == {(None, 7, False): 1, (7, 7, True): 2, (None, None, True): 2}
 
 
+def test_one_row_without_an_id_stays_of_each_group(spark):
+    long = [f"w{k}" for k in range(60)]
+    near = [" ".join([*long, end]) for end in ("x", "y", "z")]
+    texts = ["only here and without any copy", "another text that stands alone", *["the same words three times over"] * 3, *near, "a b c d e f"]
+    rows = spark.createDataFrame([*((None, text) for text in texts), (4, "a b c d e f")], "doc_id long, text string")
+    left = [(row.doc_id, row.text) for row in near_duplicates.without_near_duplicates(rows).collect()]
+    assert sum(text in near for _, text in left) == 1
+    assert Counter(row for row in left if row[1] not in near) == Counter([*((None, text) for text in texts[:3]), (4, "a b c d e f")])
+    groups = near_duplicates.near_duplicates(rows.where(F.col("text").isin(near))).collect()
+    assert sorted(row.kept for row in groups) == [False, False, True]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 99)], "a long, b long")
     assert {tuple(row) for row in connected_components(links).collect()} == {(k, 0) for k in range(41)} | {(99, 99), (100, 99)}
