@@ -24,10 +24,10 @@ from sensorplan.llm.texthash import BLOCK, buffers, mixed, powers, row_groups, r
 
 LENGTH = 50
 ANCHORS = (18, 40, LENGTH)  # bytes; the last step compares whole windows
-TAG = 16  # low bits of a place, which tell texts apart that share a document id
+TEXT = ["doc", "text_key"]  # the hash of the whole text tells texts apart that share a document id, or have none
 
-_RUN = "anchor long, run long, doc long, place long, start int, windows int"
-_FOUND = "doc long, place long, start int, windows int, repeated boolean"
+_RUN = "anchor long, run long, doc long, text_key long, place int, start int, windows int"
+_FOUND = "doc long, text_key long, place int, start int, windows int, repeated boolean"
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -67,7 +67,7 @@ def _runs(length: int, anchor: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, at = buffers(batch.column("text"))
-            docs, places = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "place"))
+            docs, texts, places = (batch.column(c).to_numpy(zero_copy_only=False) for c in (*TEXT, "place"))
             parts = []
             for first, last in row_groups(at, BLOCK):
                 low, high = int(at[first]), int(at[last])
@@ -76,7 +76,7 @@ def _runs(length: int, anchor: int):
                     inner = np.clip(at[first : last + 1], begin, stop) - begin
                     key, run, row, start, windows = _runs_of(data[begin:stop], inner, length, anchor)
                     row = row + first
-                    parts.append((key, run, docs[row], places[row], begin + start - at[row], windows))
+                    parts.append((key, run, docs[row], texts[row], places[row], begin + start - at[row], windows))
                     if stop == high:
                         break
             if parts:
@@ -85,7 +85,7 @@ def _runs(length: int, anchor: int):
     return work
 
 
-def _known_repeats(key, run, doc, place, start, windows) -> pa.RecordBatch:
+def _known_repeats(key, run, doc, text, place, start, windows) -> pa.RecordBatch:
     """Mark runs that an earlier document of the same batch already has, by a negative number of windows.
 
     Marked runs get keys of their own and neighbours are joined, so copies do not pile up on one key.
@@ -96,25 +96,28 @@ def _known_repeats(key, run, doc, place, start, windows) -> pa.RecordBatch:
     known = np.zeros(len(run), dtype=bool)
     if len(run):
         known[order] = doc[order] > np.minimum.reduceat(doc[order], np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
-    follows = np.zeros(len(run), dtype=bool)
-    follows[1:] = known[1:] & known[:-1] & (doc[1:] == doc[:-1]) & (place[1:] == place[:-1]) & (start[1:] == start[:-1] + windows[:-1])
+    follows, same = np.zeros(len(run), dtype=bool), np.ones(len(run), dtype=bool)
+    for column in (doc, text, place):
+        same[1:] &= column[1:] == column[:-1]
+    follows[1:] = known[1:] & known[:-1] & same[1:] & (start[1:] == start[:-1] + windows[:-1])
     begin = np.flatnonzero(~follows)
     windows = np.add.reduceat(windows, begin) if len(run) else windows
-    key, run, doc, place, start, known = (column[begin] for column in (key, run, doc, place, start, known))
-    own = mixed(mixed(doc.astype(np.uint64)) + place.astype(np.uint64) + (start.astype(np.uint64) << np.uint64(32)))
+    key, run, doc, text, place, start, known = (column[begin] for column in (key, run, doc, text, place, start, known))
+    own = mixed(mixed(doc.astype(np.uint64)) + text.astype(np.uint64) + mixed((place + start).astype(np.uint64)))
     columns = {
         "anchor": np.where(known, own, key).view(np.int64),
         "run": np.where(known, own, run).view(np.int64),
         "doc": doc,
-        "place": place,
+        "text_key": text,
+        "place": place.astype(np.int32),
         "start": start.astype(np.int32),
         "windows": np.where(known, -windows, windows).astype(np.int32),
     }
     return pa.RecordBatch.from_pydict(columns)
 
 
-def _found(doc, place, start, windows, repeated) -> pa.RecordBatch:
-    columns = {"doc": doc, "place": place, "start": start, "windows": np.abs(windows), "repeated": repeated}
+def _found(doc, text, place, start, windows, repeated) -> pa.RecordBatch:
+    columns = {"doc": doc, "text_key": text, "place": place, "start": start, "windows": np.abs(windows), "repeated": repeated}
     return pa.RecordBatch.from_pydict(columns)
 
 
@@ -131,7 +134,7 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [column.to_numpy() for column in batch.columns]
         if held is not None:
             columns = [np.concatenate(pair) for pair in zip(held, columns, strict=True)]
-        key, run, doc, place, start, windows = columns
+        key, run, doc, text, place, start, windows = columns
         fresh = np.ones(len(key), dtype=bool)
         fresh[1:] = (run[1:] != run[:-1]) | (key[1:] != key[:-1])
         begin, group = np.flatnonzero(fresh), np.cumsum(fresh) - 1
@@ -145,7 +148,7 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out[tail + 1 :] = True  # the same run again: whether its anchor has others is not known yet
         out[tail] = False
         held, held_open = [column[tail : tail + 1] for column in columns], bool(open_groups[-1])
-        yield _found(*(column[out] for column in (doc, place, start, windows, repeated)))
+        yield _found(*(column[out] for column in (doc, text, place, start, windows, repeated)))
     if held is not None and (held_open or held[-1][0] < 0):
         yield _found(*held[2:], held[-1] < 0)
 
@@ -161,14 +164,15 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
         taken = data[np.repeat(at[row] + start - ends[:-1], size) + np.arange(ends[-1])]
         text = pa.Array.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(taken)])
-        doc, place = (batch.column(c).to_numpy()[row] for c in ("doc", "place"))
+        doc, key, place = (batch.column(c).to_numpy()[row] for c in (*TEXT, "place"))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc), pa.array(place + (start << TAG)), text.cast(pa.binary())], names=["doc", "place", "text"]
+            [pa.array(doc), pa.array(key), pa.array((place + start).astype(np.int32)), text.cast(pa.binary())],
+            names=[*TEXT, "place", "text"],
         )
 
 
 def _compare(texts: DataFrame, anchor: int) -> DataFrame:
-    runs = texts.select("doc", "place", "text").mapInArrow(_runs(LENGTH, anchor), _RUN)
+    runs = texts.select(*TEXT, "place", "text").mapInArrow(_runs(LENGTH, anchor), _RUN)
     dealt = runs.repartition("anchor").sortWithinPartitions("anchor", "run", "doc")
     return stored(dealt.mapInArrow(_resolve, _FOUND), "repeats")
 
@@ -210,27 +214,26 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     marked = docs.select(
         "doc_id",
         F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"),
-        F.pmod(F.xxhash64("text"), F.lit(1 << TAG)).alias("place"),
+        F.xxhash64("text").alias("text_key"),
+        F.lit(0).alias("place"),
         "text",
     )
+    spans = F.collect_set(F.struct("start", "windows"))  # a set, since equal rows without an id report the same spans
     texts, repeats = marked, None
     for anchor in ANCHORS:
         found = _compare(texts, anchor)
-        place = F.col("place") + F.col("start").cast("long") * (1 << TAG)
-        repeated = found.where("repeated").select("doc", place.alias("place"), "windows")
+        repeated = found.where("repeated").select(*TEXT, (F.col("place") + F.col("start")).alias("start"), "windows")
         repeats = repeated if repeats is None else repeats.union(repeated)
         if anchor < LENGTH:
-            opened = found.where("not repeated").groupBy("doc", "place").agg(F.collect_list(F.struct("start", "windows")).alias("open"))
+            opened = found.where("not repeated").groupBy(*TEXT, "place").agg(spans.alias("open"))
             texts = stored(
-                texts.select("doc", "place", "text").join(opened, ["doc", "place"]).mapInArrow(_cut_out, "doc long, place long, text binary"),
+                texts.select(*TEXT, "place", "text")
+                .join(opened, [*TEXT, "place"])
+                .mapInArrow(_cut_out, "doc long, text_key long, place int, text binary"),
                 "edges",
             )
-    spans = (
-        repeats.select("doc", F.col("place").bitwiseAND((1 << TAG) - 1).alias("tag"), F.shiftright("place", TAG).alias("start"), "windows")
-        .groupBy("doc", F.col("tag").alias("place"))
-        .agg(F.collect_list(F.struct("start", "windows")).alias("found"))
-    )
-    return marked.join(spans, ["doc", "place"], "left").select("doc_id", "text", "found").mapInArrow(
+    removed = repeats.groupBy(*TEXT).agg(spans.alias("found"))
+    return marked.join(removed, TEXT, "left").select("doc_id", "text", "found").mapInArrow(
         _strip, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
     )
 

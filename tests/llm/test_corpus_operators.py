@@ -114,6 +114,16 @@ def test_runs_of_one_byte_match_at_any_length(spark):
     assert left_by_operator(docs.coalesce(1)) == left_by_operator(docs.repartition(8)) == expected
 
 
+def test_texts_without_an_id_are_told_apart(spark):
+    rng = random.Random(8)
+    word = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    passage = word(90)
+    texts = [word(rng.randint(1, 400)) + passage[rng.randint(0, 30) :] + word(rng.randint(1, 40)) for _ in range(3000)]
+    rows = [(1, passage), (2, texts[0]), (2, texts[1]), *((None, text) for text in [*texts, *texts[:1] * 40])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert left_by_operator(docs) == left_by_every_window(docs)
+
+
 def test_personal_data_matches_plain_patterns(spark):
     # Addresses and numbers are made up for the test.
     texts = ["a@b.c%d@e.f x", "1.2.3.4.5.6.7.8 300.1.1.1", "é𝄞 +1 (803) 555-5351, 4539 1488 0343 6467", None, "", "44539148803436467"]
