@@ -73,11 +73,11 @@ def _surely_below(rejected: Column, good: Column, tests: int) -> Column:
     return tail <= log(ERROR / tests)
 
 
-def cutoffs(measures: DataFrame, labels: DataFrame, strata: int = 16) -> DataFrame:
+def cutoffs(measures: DataFrame, labels: DataFrame) -> DataFrame:
     """Per language and measure, the cut-off that rejects most bad documents among the safe ones.
 
     A cut-off is safe if the labelled good documents show, at a joint error of ``ERROR`` over all
-    measures and up to ``strata`` languages (Bonferroni), that it rejects at most ``MOST_FALSE``
+    measures and all languages with labels (Bonferroni), that it rejects at most ``MOST_FALSE``
     of them.  Cut-offs are tested from the mildest on, so their number needs no correction.
     Too few labels leave a language without cut-offs.
     """
@@ -87,12 +87,14 @@ def cutoffs(measures: DataFrame, labels: DataFrame, strata: int = 16) -> DataFra
     tried = F.explode(
         F.array(*(F.struct(F.lit(name).alias("measure"), level(name).alias("level")) for name in MEASURES))
     ).alias("tried")
-    counts = (
+    counts = stored(
         measures.join(judged, "doc_id")
         .select("lang", "good", tried)
         .groupBy("lang", "tried.measure", "tried.level")
-        .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
+        .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")),
+        "label_counts",
     )
+    strata = max(counts.select("lang").distinct().count(), 1)
     sums = counts.select("lang", "measure", "good", "bad", F.explode(F.sequence(F.lit(1), F.lit(STEPS))).alias("cut"), "level")
     above = lambda c: F.sum(F.when(F.col("level") >= F.col("cut"), F.col(c)).otherwise(0))
     tests = sums.groupBy("lang", "measure", "cut").agg(

@@ -207,6 +207,16 @@ def test_cutoffs_spare_good_documents(spark):
     assert quality_rules.cutoffs(measures.limit(50), labels).isEmpty()  # too few labels to promise anything
 
 
+def test_more_languages_ask_for_more_labels(spark):
+    rows = [(k, "en", 0.9 if k < 30 else 0.0) for k in range(830)]
+    rows += [(1000 + k, f"l{k}", 0.0) for k in range(100)]
+    zeros = {name: F.lit(0.0) for name in quality_rules.MEASURES if name != "symbols"}
+    measures = spark.createDataFrame(rows, "doc_id long, lang string, symbols double").withColumns(zeros)
+    labels = measures.select("doc_id", F.when(F.col("symbols") > 0, 0).otherwise(1).alias("quality"))
+    assert quality_rules.cutoffs(measures.where("lang = 'en'"), labels).count() == 1
+    assert quality_rules.cutoffs(measures, labels).isEmpty()  # 800 good ones are too few for 101 languages
+
+
 def test_benchmark_items_are_found_by_containment(spark, docs):
     long = next(row.text for row in docs.collect() if row.text and len(row.text.split()) > 60)
     items = [(1, " ".join(long.split()[10:40]).upper()), (2, "not in any text at all here"), (3, None), (4, "")]
