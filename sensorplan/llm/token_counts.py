@@ -2,39 +2,37 @@
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
+from functools import cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorplan.llm.texthash import buffers
+from sensorplan.llm.vocabulary import encoder, ranks
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_encoders: dict[int, tuple[tiktoken.Encoding, np.ndarray]] = {}
+if TYPE_CHECKING:
+    import tiktoken
 
 
+@cache
 def _encoder(lines: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoder of a rank file and the number of bytes of each of its tokens."""
-    key = hash(lines)
-    if key not in _encoders:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
-        sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-        for token, rank in ranks.items():
-            sizes[rank] = len(token)
-        _encoders[key] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
-    return _encoders[key]
+    tokens = ranks(lines)
+    sizes = np.zeros(max(tokens.values()) + 1, dtype=np.int64)
+    sizes[list(tokens.values())] = list(map(len, tokens))
+    return encoder(lines), sizes
 
 
-def attributed(text: bytes, encoder: tiktoken.Encoding, sizes: np.ndarray) -> tuple[np.ndarray, int]:
+def attributed(text: bytes, encoding: tiktoken.Encoding, sizes: np.ndarray) -> tuple[np.ndarray, int]:
     """Tokens of each line of a text, and how many tokens cross from one line into another.
 
     A line includes its line feed.  A token that crosses belongs to the line where it starts.
     """
-    ends = np.cumsum(sizes[encoder.encode_to_numpy(text.decode(), disallowed_special=())])
+    ends = np.cumsum(sizes[encoding.encode_to_numpy(text.decode(), disallowed_special=())])
     starts = np.concatenate([[0], ends[:-1]])[: len(ends)]
     breaks = np.flatnonzero(np.frombuffer(text, np.uint8) == 10) + 1
     section = np.searchsorted(breaks, starts, side="right")
@@ -49,16 +47,17 @@ def token_counts(docs: DataFrame, rank_file: str) -> DataFrame:
     Each text is encoded once, as a whole; the tokens' positions are matched with the lines'.
     ``rank_file`` is a vocabulary in rank format, read here and sent to the executors.
     Returns ``doc_id``, ``n_tokens``, ``n_crossing`` and ``line_tokens``, whose sum is
-    ``n_tokens``.  Null and empty texts have no lines and no tokens.
+    ``n_tokens``.  Null and empty texts have no lines and no tokens, repeated rows are counted each,
+    no rows give no rows, and other columns are ignored.
     """
     with open(rank_file, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+        sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sizes = _encoder(ranks.value)
+        encoding, sizes = _encoder(sent.value)
         for batch in batches:
             data, at = buffers(batch.column("text"))
-            found = [attributed(data[a:b].tobytes(), encoder, sizes) for a, b in zip(at[:-1], at[1:], strict=True)]
+            found = [attributed(data[a:b].tobytes(), encoding, sizes) for a, b in zip(at[:-1], at[1:], strict=True)]
             columns = {
                 "doc_id": batch.column("doc_id"),
                 "n_tokens": pa.array([int(lines.sum()) for lines, _ in found], pa.int64()),
