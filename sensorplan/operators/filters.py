@@ -66,7 +66,7 @@ def scope_units(pot: DataFrame, kind: str = "all", value: str | None = None) ->
 
 def municipality_list(pot: DataFrame, municipalities: DataFrame) -> DataFrame:
     codes = pot.filter(F.col("municipality").isNotNull()).select("municipality").distinct()
-    names = F.broadcast(municipalities.select("municipality", "name").dropDuplicates(["municipality"]))
+    names = municipalities.select("municipality", "name").dropDuplicates(["municipality"])
     return codes.join(names, "municipality", "left").select(
         "municipality",
         F.when(

@@ -69,13 +69,13 @@ def building_need(pot: DataFrame, cat: Catalog) -> DataFrame:
     Only the quantity is aggregated, in a hash aggregation whose partial step
     combines a building's units inside each map task, so the shuffle carries
     at most one row per (building, sensor, task).  Names and prices come from
-    the broadcast sensor table afterwards.
+    the small sensor table afterwards.
     """
     lines = pot.filter(F.col("building_id").isNotNull()).select(
         "building_id", F.inline(F.transform("sensors", lambda s: F.struct(s["sensor_id"].alias("sensor_id"), s["qty"].alias("qty"))))
     )
     qty = lines.groupBy("building_id", "sensor_id").agg(F.sum("qty").alias("qty"))
-    return qty.join(cat.small(active_sensors(cat)), "sensor_id")
+    return qty.join(cat.stored("active_sensors", active_sensors), "sensor_id")
 
 
 def bundle_candidates(need: DataFrame, cat: Catalog) -> DataFrame:
@@ -85,14 +85,10 @@ def bundle_candidates(need: DataFrame, cat: Catalog) -> DataFrame:
     ``gain_min`` are what buying it at full qty saves at maximum and at minimum
     prices against buying the covered sensors separately.
     """
-    terms = cat.small(
-        bundle_terms(cat, "distinct")
-        .filter(F.col("bundle_min").isNotNull() & F.col("bundle_max").isNotNull())
-        .select("bundle_id", "bundle", "bundle_min", "bundle_max", "required")
-    )
-    parts = cat.small(
-        bundle_parts(cat).join(terms.select("bundle_id"), "bundle_id", "left_semi").select("bundle_id", "sensor_id", "part")
-    )
+    priced = F.col("bundle_min").isNotNull() & F.col("bundle_max").isNotNull()
+    terms = cat.stored("bundle_terms", bundle_terms).filter(priced).select("bundle_id", "bundle", "bundle_min", "bundle_max", "required")
+    parts = cat.stored("bundle_parts", bundle_parts).select("bundle_id", "sensor_id", "part")
+    parts = parts.join(terms.select("bundle_id"), "bundle_id", "left_semi")
     matched = (
         need.join(parts, "sensor_id")
         .groupBy("building_id", "bundle_id")

@@ -11,7 +11,7 @@ Quantities depend on a unit only through its usage, facility counts and its
 area in steps of 100 m² (the 500 m² step follows from that one).  Units are
 first counted per such *profile* with partial aggregation, so the fact table
 is reduced map-side before its only shuffle; everything after works on the
-profiles and the small broadcast rule table.
+profiles and the small rule table.
 """
 
 from __future__ import annotations
@@ -54,9 +54,8 @@ def unit_profiles(current_units: DataFrame) -> DataFrame:
 
 def rule_cost_impact(current_units: DataFrame, cat: Catalog) -> DataFrame:
     """Per rule in force: units it applies to, units where it sets the quantity, and what deleting it saves."""
-    rules = cat.small(
-        matched_rules(cat).select("usage", "use_case_id", "sensor_id", "basis", "price_min", "price_max")
-    )
+    matched = cat.stored("matched_rules", matched_rules)
+    rules = matched.select("usage", "use_case_id", "sensor_id", "basis", "price_min", "price_max")
     profiles = unit_profiles(current_units)
     # An area of whole 100 m² steps sizes exactly like the unit's own area.
     qty = fac.rule_quantity(
@@ -90,9 +89,8 @@ def rule_cost_impact(current_units: DataFrame, cat: Catalog) -> DataFrame:
         F.sum(saved_qty * F.coalesce("price_max", F.lit(0))).cast(WIDE_COST).alias("cost_max_saved"),
     )
 
-    in_force = cat.small(
-        matched_rules(cat)
-        .select("use_case_id", "sensor_id", "basis", "sensor")
+    in_force = (
+        matched.select("use_case_id", "sensor_id", "basis", "sensor")
         .dropDuplicates(["use_case_id", "sensor_id"])
         .join(cat.use_cases.select("use_case_id", F.col("name").alias("use_case")).dropDuplicates(["use_case_id"]), "use_case_id", "left")
     )

@@ -4,7 +4,7 @@ A scenario never edits the stored catalog.  Each function returns a new
 :class:`Catalog` whose tables are the stored ones with one change applied as
 a filter, an anti join or a keyed replacement, so re-costing a portfolio
 under a scenario is the ordinary sizing job with another (still small,
-still broadcast) usage plan.
+still stored once) usage plan.
 
 The named profiles compare the catalog as stored with the effect of two
 maintenance changes: ``effective`` (two wrong rules removed and one use case
@@ -39,11 +39,9 @@ def without_sensor(cat: Catalog, sensor_id: int) -> Catalog:
 
 def with_prices(cat: Catalog, overrides: DataFrame) -> Catalog:
     """New prices by exact sensor name; a NULL override price keeps the catalog's."""
-    o = cat.small(
-        overrides.select(
-            "sensor", F.col("price_min").alias("_new_min"), F.col("price_max").alias("_new_max")
-        ).dropDuplicates(["sensor"])
-    )
+    o = overrides.select(
+        "sensor", F.col("price_min").alias("_new_min"), F.col("price_max").alias("_new_max")
+    ).dropDuplicates(["sensor"])
     cols = [c for c in cat.sensors.columns]
     sensors = cat.sensors.join(o, "sensor", "left").select(
         *[
@@ -70,7 +68,7 @@ def without_rules(cat: Catalog, pairs) -> Catalog:
     """The (use case, sensor) rules are deleted; use cases stay assigned."""
     spark = cat.sensor_rules.sparkSession
     gone = spark.createDataFrame([(int(u), int(s)) for u, s in pairs], "use_case_id int, sensor_id int")
-    rules = cat.sensor_rules.join(F.broadcast(gone), ["use_case_id", "sensor_id"], "left_anti")
+    rules = cat.sensor_rules.join(gone, ["use_case_id", "sensor_id"], "left_anti")
     return cat.replace(sensor_rules=rules)
 
 

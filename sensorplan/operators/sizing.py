@@ -4,7 +4,7 @@ Which use cases and sensors apply depends only on a unit's usage text; only
 the quantities depend on the unit.  So the catalog is first folded into a
 *usage plan* — one row per usage text holding its use cases, and per sensor
 the prices, primary flag, use-case ids and one basis per rule — and that small
-table is broadcast into a left join with the units.  Quantities and totals are
+table, stored once per catalog content, is joined to the units as a broadcast.  Quantities and totals are
 then array expressions on each row.  Sizing the whole portfolio therefore
 never shuffles the fact table; the only exchange upstream is the one that
 picks each unit's current version.
@@ -195,8 +195,7 @@ def potential(units: DataFrame, cat: Catalog, merge: str = "max") -> DataFrame:
     """
     if merge not in MERGES:
         raise ValueError(f"merge must be one of {MERGES}, not {merge!r}")
-    plan = cat.small(usage_plan(cat))
-    df = with_facilities(units).join(plan, "usage", "left")
+    df = with_facilities(units).join(cat.stored("usage_plan", usage_plan), "usage", "left")
     df = df.withColumns(
         {
             "use_cases": _empty("use_cases", _USE_CASES_DDL),
@@ -298,10 +297,10 @@ def unit_use_case_lines(pot: DataFrame) -> DataFrame:
 def sensor_demand_lines(current_units: DataFrame, cat: Catalog) -> DataFrame:
     """Per unit, matched use case and rule of an active sensor: the basis and the rule's qty.
 
-    The rules are a small broadcast table keyed by usage, so the explosion into
-    rule lines happens map-side with no shuffle.
+    The rules are a small table keyed by usage, so the explosion into rule lines
+    happens map-side with no shuffle.
     """
-    rules = cat.small(matched_rules(cat).select("usage", "use_case_id", "sensor_id", "basis"))
+    rules = cat.stored("matched_rules", matched_rules).select("usage", "use_case_id", "sensor_id", "basis")
     units = with_facilities(current_units).select(
         "unit_id", "usage", "toilets", "bathrooms", "kitchens", "sizing_area"
     )

@@ -1,25 +1,27 @@
 """The rule catalog: sensors, use cases, rules, bundles and municipality names.
 
-The catalog is small and of fixed size whatever the portfolio's size.  It is
-loaded once, its row counts are checked against a bound, and only then do the
-jobs broadcast it (or tables derived from it) into joins with the register.
-A catalog over the bound is still usable: joins then fall back to Spark's own
-choice of strategy instead of a forced broadcast.
+The catalog is small and does not grow with the portfolio.  Jobs join the
+register with its tables, or with tables derived from them.  A derived table is
+written once per catalog content and read back, so Spark knows its true size
+and chooses by it how to join: as a broadcast while it is small, by a shuffle
+if a catalog should ever be large.  Nothing else depends on the catalog's size.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from sensorplan.session import run_dir, shared_dir
 from sensorplan.sources.tables import SCHEMAS, read_table
 
-#: Largest catalog table (rows) that jobs broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
 CATALOG_TABLES = (
     "sensor_types",
     "use_cases",
@@ -51,14 +53,36 @@ class Catalog:
     bundles: DataFrame
     bundle_parts: DataFrame
     municipalities: DataFrame
-    broadcastable: bool = True
 
     def replace(self, **changes) -> "Catalog":
         return dataclasses.replace(self, **changes)
 
-    def small(self, df: DataFrame) -> DataFrame:
-        """Mark a catalog-derived table for broadcast when the catalog passed its size check."""
-        return F.broadcast(df) if self.broadcastable else df
+    @cached_property
+    def version(self) -> str:
+        """A fingerprint of the rows of all seven tables, whatever their order."""
+        tables = [(f.name, getattr(self, f.name)) for f in dataclasses.fields(self)]
+        row = lambda df: F.xxhash64(F.to_json(F.struct(*df.columns))).cast("decimal(38,0)")
+        parts = [df.agg(F.lit(name).alias("name"), F.count(F.lit(1)).alias("n"), F.sum(row(df)).alias("rows")) for name, df in tables]
+        found = sorted(map(tuple, reduce(DataFrame.unionByName, parts).collect()))
+        return hashlib.sha256(repr(found).encode()).hexdigest()
+
+    def stored(self, name: str, derive: Callable[["Catalog"], DataFrame]) -> DataFrame:
+        """The table that ``derive`` makes of this catalog, written once per session and content.
+
+        Tables joined from several others have no usable size estimate; a written one has.
+        """
+        spark = self.sensors.sparkSession
+        key = (spark.sparkContext.applicationId, shared_dir(spark), self.version, name)
+        if key not in _written:
+            table, path = derive(self), run_dir(spark, f"catalog/{name}")
+            table.write.parquet(path)
+            _written[key] = path, table.schema
+        path, schema = _written[key]
+        return spark.read.schema(schema).parquet(path)
+
+
+# Where derived tables lie, by session, shared folder, catalog content and name.
+_written: dict[tuple[str, str, str, str], tuple[str, T.StructType]] = {}
 
 
 def with_defaults(df: DataFrame, table: str) -> DataFrame:
@@ -75,23 +99,9 @@ def with_defaults(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def catalog_from_frames(frames: dict[str, DataFrame], check_size: bool = True) -> Catalog:
+def catalog_from_frames(frames: dict[str, DataFrame]) -> Catalog:
     """Build a catalog from DataFrames keyed by table name (any source: Parquet, CSV, JDBC)."""
     tables = {name: with_defaults(frames[name], name) for name in CATALOG_TABLES}
-    broadcastable = True
-    if check_size:
-        # One small job counts every catalog table; only the seven counts reach the driver.
-        counted = None
-        for name in CATALOG_TABLES:
-            part = tables[name].agg(F.count(F.lit(1)).alias("n"))
-            counted = part if counted is None else counted.unionByName(part)
-        sizes = [row["n"] for row in counted.collect()]
-        broadcastable = max(sizes) <= BROADCAST_ROW_LIMIT
-    if broadcastable:
-        # A table within the bound is worked on in one task: a single partition
-        # already satisfies every grouping and join among catalog tables, so
-        # deriving the usage plan and bundle terms needs no shuffle at all.
-        tables = {name: df.coalesce(1) for name, df in tables.items()}
     return Catalog(
         sensors=tables["sensor_types"],
         use_cases=tables["use_cases"],
@@ -100,14 +110,13 @@ def catalog_from_frames(frames: dict[str, DataFrame], check_size: bool = True) -
         bundles=tables["bundles"],
         bundle_parts=tables["bundle_parts"],
         municipalities=tables["municipalities"],
-        broadcastable=broadcastable,
     )
 
 
-def load_catalog(spark: SparkSession, tables_dir: str, check_size: bool = True) -> Catalog:
+def load_catalog(spark: SparkSession, tables_dir: str) -> Catalog:
     """Read the catalog tables stored as Parquet beside the register."""
     frames = {name: read_table(spark, tables_dir, name) for name in CATALOG_TABLES}
-    return catalog_from_frames(frames, check_size=check_size)
+    return catalog_from_frames(frames)
 
 
 def read_price_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,38 +64,9 @@ def merge_versions(current: DataFrame, changes: DataFrame) -> DataFrame:
     return latest_unit_versions(current.select(*cols).unionByName(changes.select(*cols)))
 
 
-def ingest_register_units(rows: DataFrame, known_usages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split an export into kept rows and quarantined rows.
-
-    ``known_usages`` holds one column, ``usage``: the texts some rule knows.
-    Kept: the usage equals a known text exactly and every non-NULL register and
-    building id is a UUID; ids are lower-cased, all else unchanged, repeats
-    stay.  Quarantined: known usage but a malformed id, with a ``reason``
-    naming the column.  Rows with a NULL or unknown usage are dropped, as the
-    import filter does.  Both outputs come from one scan joined to the small,
-    broadcast list of usages.
-    """
-    usages = F.broadcast(known_usages.select("usage").distinct().withColumn("_known", F.lit(True)))
-    tagged = (
-        rows.join(usages, "usage", "left")
-        .withColumn(
-            "reason",
-            F.when(
-                F.col("register_id").isNotNull() & ~is_uuid("register_id"), F.lit("bad_uuid:register_id")
-            ).when(
-                F.col("building_id").isNotNull() & ~is_uuid("building_id"), F.lit("bad_uuid:building_id")
-            ),
-        )
-    )
-    known = tagged.filter(F.col("_known"))
-    kept = normalise_ids(known.filter(F.col("reason").isNull()).select(*UNIT_COLUMNS))
-    quarantined = known.filter(F.col("reason").isNotNull()).select(*UNIT_COLUMNS, "reason")
-    return kept, quarantined
-
-
 def export_outcomes(rows: DataFrame, known_usages: DataFrame) -> DataFrame:
     """Per row of an export: its ingest outcome (kept, quarantined, dropped) and reason."""
-    usages = F.broadcast(known_usages.select("usage").distinct().withColumn("_known", F.lit(True)))
+    usages = known_usages.select("usage").distinct().withColumn("_known", F.lit(True))
     reg_bad = F.col("register_id").isNotNull() & ~is_uuid("register_id")
     bld_bad = F.col("building_id").isNotNull() & ~is_uuid("building_id")
     return (
