@@ -52,7 +52,7 @@ def investment_by_usage(pot: DataFrame) -> DataFrame:
     )
 
 
-def _first_in_row(items: str, key) -> Column:
+def first_in_row(items: str, key) -> Column:
     """Each array element with a flag: true on the first element of its ``key`` within the row.
 
     A unit's lines all sit in its own row, so "distinct units per key" becomes
@@ -70,7 +70,7 @@ def demand_by_sensor(pot: DataFrame, n: int | None = None) -> DataFrame:
     A single aggregation keyed by the sensor name; partial sums leave each
     map task with one row per sensor, whatever the number of units.
     """
-    lines = pot.select(F.inline(_first_in_row("sensors", lambda s: s["sensor"])))
+    lines = pot.select(F.inline(first_in_row("sensors", lambda s: s["sensor"])))
     agg = lines.groupBy(F.col("item.sensor").alias("sensor")).agg(
         F.count_if("first").alias("n_units"),
         F.sum("item.qty").alias("qty"),

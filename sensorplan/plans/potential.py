@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from sensorplan.operators import geo, sizing
 from sensorplan.plans.common import catalog, current_units, potential
+from sensorplan.session import run_dir
+from sensorplan.sources.current import merge_units, units_table
+from sensorplan.sources.register import latest_unit_versions as newest_versions
+from sensorplan.sources.tables import read_register_units
 
 # ----------------------------------------------------------------- reference SQL
 
@@ -166,9 +170,16 @@ LOCATE_UNITS_SQL = _locate_sql()
 # ----------------------------------------------------------------- jobs
 
 
-def latest_unit_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current-units table: one row per unit, its newest register change winning."""
-    return current_units(spark, tables_dir)
+def latest_unit_versions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the register rows into the stored current-units table: one row per unit, its newest change winning.
+
+    The table lies below ``root``; only the parts that hold units of the register are rewritten.
+    Without a root the run starts a new table below the shared folder.  Merging the same rows
+    again, as after a stop, changes nothing.  Returns the table as stored.
+    """
+    units = units_table(spark, root or run_dir(spark, "current_units"))
+    merge_units(units, read_register_units(spark, tables_dir))
+    return units.read()
 
 
 def facility_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,13 +226,10 @@ def recompute_unit(spark: SparkSession, tables_dir: str, unit_id: int | None = N
     the Parquet scan and only that unit's rows are read and shuffled.  Without
     an id the job picks the smallest unit id of the register.
     """
-    from sensorplan.sources.register import latest_unit_versions as latest
-    from sensorplan.sources.tables import read_register_units
-
     rows = read_register_units(spark, tables_dir)
     if unit_id is None:
         unit_id = rows.agg(F.min("unit_id")).first()[0]
-    one = latest(rows.filter(F.col("unit_id") == F.lit(unit_id)))
+    one = newest_versions(rows.filter(F.col("unit_id") == F.lit(unit_id)))
     return sizing.compute_potential(one, catalog(spark, tables_dir))
 
 

@@ -22,9 +22,8 @@ from sensorplan.plans import drilldown, lifecycle, portfolio, potential, scenari
 from sensorplan.plans.common import catalog
 from sensorplan.plans.common import potential as enriched
 from sensorplan.plans.potential import POTENTIAL_CTES
-from sensorplan.sources import interchange, snapshots
-from sensorplan.sources.register import latest_unit_versions
-from sensorplan.sources.tables import read_register_units
+from sensorplan.sources import current, interchange, keyed_table, snapshots
+from sensorplan.sources.tables import REGISTER_UNITS, read_register_units
 from sensorplan.streaming import register_stream as rs
 
 # ----------------------------------------------------------------- helpers
@@ -92,19 +91,45 @@ def test_incremental_refresh_equals_full_recompute(spark, request, which):
     assert_same(lifecycle.incremental_potential_refresh(spark, tables), duck(tables), potential.COMPUTE_POTENTIAL_SQL)
 
 
-def test_incremental_refresh_twice_changes_nothing(spark, odd_dir):
-    cat = catalog(spark, odd_dir)
-    rows = read_register_units(spark, odd_dir)
-    cutoff = lifecycle.DEFAULT_CUTOFF
-    old_current = latest_unit_versions(snapshots.register_rows_before(rows, cutoff))
-    old_snapshot = sizing.potential(old_current, cat).select(*sizing.POTENTIAL_COLUMNS).withColumn(
-        "updated_at", F.current_timestamp()
-    )
-    changes = snapshots.register_rows_from(rows, cutoff)
-    once_current, once = snapshots.incremental_refresh(spark, old_current, old_snapshot, changes, cat)
-    _, twice = snapshots.incremental_refresh(spark, once_current, once, changes, cat)
-    cols = list(sizing.POTENTIAL_COLUMNS)
-    assert spark_rows(once.select(*cols)) == spark_rows(twice.select(*cols))
+def test_changes_in_any_order_and_repeated_end_equal_to_one_merge(spark, odd_dir):
+    source, slices = split_export(odd_dir, 3)
+    deliver(source, slices, 0)
+    root = fresh_root()
+    units, stored, cat = current.units_table(spark, root), current.potential_table(spark, root), catalog(spark, odd_dir)
+    for number in (0, 2, 1, 2, 0):
+        current.refresh(units, stored, spark.read.schema(REGISTER_UNITS).parquet(f"{source}/register_units-{number}.parquet"), cat)
+    assert_same(units.read(), duck(odd_dir), potential.LATEST_UNIT_VERSIONS_SQL)
+    assert_same(stored.read().select(*sizing.POTENTIAL_COLUMNS), duck(odd_dir), potential.COMPUTE_POTENTIAL_SQL)
+
+
+def test_a_change_rewrites_only_the_parts_it_touches(spark, odd_dir):
+    root = fresh_root()
+    potential.latest_unit_versions(spark, odd_dir, root)
+    units = current.units_table(spark, root)
+    before, rows = set(units.read().inputFiles()), spark_rows(units.read())
+    one = units.read().orderBy("unit_id").limit(1).withColumn("changed_at", F.lit("2030-01-01").cast("timestamp")).withColumn("area_m2", F.lit(7))
+    current.merge_units(units, one)
+    after = set(units.read().inputFiles())
+    assert len(before) > 1 and len(before - after) == len(after - before) == 1
+    assert {row.area_m2 for row in units.read().where("changed_at = '2030-01-01'").collect()} == {7}
+    assert len(set(spark_rows(units.read())) ^ set(rows)) == 2
+    current.merge_units(units, one.limit(0))
+    assert set(units.read().inputFiles()) == after
+
+
+def test_a_stopped_change_leaves_the_table_as_it_was(spark, odd_dir, monkeypatch):
+    root = fresh_root()
+    potential.latest_unit_versions(spark, odd_dir, root)
+    units = current.units_table(spark, root)
+    before = set(units.read().inputFiles())
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(keyed_table, "publish", stop)
+    with pytest.raises(KeyboardInterrupt):
+        potential.latest_unit_versions(spark, odd_dir, root)
+    assert set(units.read().inputFiles()) == before
 
 
 def test_snapshot_round_trip_keeps_rows_and_codes(spark, odd_dir):
