@@ -125,6 +125,38 @@ def location_heatmap(pot: DataFrame) -> DataFrame:
     )
 
 
+GRID_SIZES = (100, 1_000, 10_000, 100_000)  # metres, each ten times the one before
+
+
+def map_grid(pot: DataFrame, sizes: tuple[int, ...] = GRID_SIZES) -> DataFrame:
+    """Located buildings totalled per square cell, for each cell size; ``sizes`` are multiples of the first.
+
+    A cell is named by its south-west corner, and a point on an edge belongs to the cell east or
+    north of it.  Buildings are added up once, into the smallest cells; larger cells are sums of
+    those, so a crowded city reaches the last step as a bounded number of rows.
+    """
+    sums = ("n_units", "n_sensors", "cost_min", "cost_max")
+    buildings = pot.filter(F.col("building_id").isNotNull()).groupBy("building_id").agg(
+        F.count(F.lit(1)).alias("n_units"),
+        *(F.sum(name).alias(name) for name in sums[1:]),
+        F.min_by("points", F.when(F.col("points").isNotNull(), F.col("unit_id"))).alias("points"),
+    )
+    corner = lambda metres, size: F.floor(metres / size) * size
+    finest = (
+        buildings.withColumns({"cell_x": corner(g.centroid_x("points"), sizes[0]), "cell_y": corner(g.centroid_y("points"), sizes[0])})
+        .filter(F.col("cell_x").isNotNull())
+        .groupBy("cell_x", "cell_y")
+        .agg(F.count(F.lit(1)).alias("n_buildings"), *(F.sum(name).alias(name) for name in sums))
+    )
+    cells = F.array(
+        *(F.struct(F.lit(size).alias("cell_size"), corner(F.col("cell_x"), size).alias("cell_x"), corner(F.col("cell_y"), size).alias("cell_y")) for size in sizes)
+    )
+    totals = finest.select(F.inline(cells), "n_buildings", *sums).groupBy("cell_size", "cell_x", "cell_y").agg(
+        *(F.sum(name).alias(name) for name in ("n_buildings", *sums))
+    )
+    return totals.withColumns({name: F.col(name).cast(WIDE_COST) for name in ("cost_min", "cost_max")})
+
+
 def map_extract(locations: DataFrame, n: int = 2000) -> DataFrame:
     """The ``n`` smallest located building ids, with the mean position of that extract.
 

@@ -25,6 +25,11 @@ def normalise_ids(df: DataFrame) -> DataFrame:
     )
 
 
+def change_time() -> Column:
+    """When a row's change was made; a missing time counts as older than any other."""
+    return F.coalesce(F.col("changed_at"), F.lit(_OLDEST_TEXT).cast("timestamp"))
+
+
 def version_order() -> Column:
     """The order of a unit's versions: change time (none counts as oldest), then a hash of the row.
 
@@ -33,7 +38,7 @@ def version_order() -> Column:
     """
     others = [c for c in UNIT_COLUMNS if c != "unit_id"]
     return F.struct(
-        F.coalesce(F.col("changed_at"), F.lit(_OLDEST_TEXT).cast("timestamp")).alias("t"),
+        change_time().alias("t"),
         F.xxhash64(*others).alias("h"),
     )
 
@@ -53,8 +58,7 @@ def latest_unit_versions(rows: DataFrame) -> DataFrame:
     row order or batching, which makes re-applying the same rows idempotent.
     """
     others = [c for c in UNIT_COLUMNS if c != "unit_id"]
-    order = F.coalesce(F.col("changed_at"), F.lit(_OLDEST_TEXT).cast("timestamp"))
-    latest = rows.groupBy("unit_id").agg(*[F.max_by(c, order).alias(c) for c in others])
+    latest = rows.groupBy("unit_id").agg(*[F.max_by(c, change_time()).alias(c) for c in others])
     return normalise_ids(latest.select("unit_id", *others))
 
 
