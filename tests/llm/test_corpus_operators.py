@@ -16,7 +16,7 @@ from sensorplan.llm import captures, columns, decontamination, mixing, near_dupl
 from sensorplan.llm.components import connected_components
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
-SCHEMA = "doc_id long, text string, lang string, source string, rest string, size string, node string"
+SCHEMA = "doc_id long, text string, lang string, source string, rest string, size string, node string, none string"
 
 
 def made_up_texts() -> list[str | None]:
@@ -38,7 +38,7 @@ def made_up_texts() -> list[str | None]:
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    rows = [(k, text, "xx", None if k % 9 == 0 else f"s{k % 4}", "r", "s", "n") for k, text in enumerate(made_up_texts())]
+    rows = [(k, text, "xx", None if k % 9 == 0 else f"s{k % 4}", "r", "s", "n", "0") for k, text in enumerate(made_up_texts())]
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
@@ -231,6 +231,29 @@ def test_benchmark_items_are_found_by_containment(spark, docs):
     assert decontamination.without_benchmark_texts(docs, items).count() == sum(row.text not in expected for row in docs.collect())
 
 
+def test_short_items_and_items_without_an_id_are_found(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdef", k=4)) for _ in range(60)]
+    long = [rng.choices(words, k=rng.randint(3, 400)) for _ in range(60)]
+    cut = lambda k, size: " ".join(long[k][7 : 7 + size]) if len(long[k]) > 7 + size else "none here"
+    items = [(1, cut(0, 3).upper()), (None, cut(1, 30)), (None, cut(2, 4)), (3, cut(3, 2)), (4, cut(3, 2)), (5, "zz"), (6, cut(4, 5)), (7, None), (8, " "), (1, cut(0, 3).upper())]
+    docs = spark.createDataFrame([(k, " ".join(text), "own", "own") for k, text in enumerate(long)] + [(60, None, "own", "own")], "doc_id long, text string, text_key string, item_key string")
+    expected = set()
+    for item_id, item in items:
+        wanted = (item or "").lower().split()
+        width = min(5, len(wanted))
+        runs = lambda text: {tuple(text[k : k + width]) for k in range(len(text) - width + 1)}
+        expected |= {(" ".join(text), item_id) for text in long if width and 100 * len(runs(text) & runs(wanted)) >= 75 * len(runs(wanted))}
+    table = spark.createDataFrame(items, "item_id long, text string")
+    texts = docs.select("text", F.md5("text").alias("text_key"))
+    found = decontamination.contaminated(docs, table).join(texts, "text_key")
+    assert Counter((row.text, row.item_id) for row in found.collect()) == Counter(expected)
+    assert {item_id for _, item_id in expected} == {1, None, 3, 4, 6}
+    left = decontamination.without_benchmark_texts(docs, table)
+    assert left.columns == docs.columns and {row.text_key for row in left.collect()} == {"own"}
+    assert {row.text for row in left.collect()} == {" ".join(text) for text in long} - {text for text, _ in expected} | {None}
+
+
 def test_mix_meets_targets(spark):
     rows = spark.range(6000).selectExpr("id as doc_id", "repeat('w ', cast(1 + id % 97 as int)) as text", "nullif(concat('s', id % 3), 's2') as source")
     planned = mixing.planned_copies(rows)
@@ -275,7 +298,7 @@ def test_pipeline_keeps_columns_with_clashing_names(spark, docs, tmp_path):
     spark.createDataFrame([(1, "q w e r t y")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == docs.columns and result.count() > 10
-    assert {(row.rest, row.size, row.node) for row in result.collect()} == {("r", "s", "n")}
+    assert {(row.rest, row.size, row.node, row.none) for row in result.collect()} == {("r", "s", "n", "0")}
 
 
 def test_words_split_at_ascii_space_only(spark):
