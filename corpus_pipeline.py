@@ -22,8 +22,8 @@ NEEDED = ("doc_id", "text", "lang", "source")
 def _applied(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
     named = lambda name: F.col(f"`{name}`")
     others = [name for name in docs.columns if name not in NEEDED]
-    rest = F.struct(F.lit(0).alias("none"), *map(named, others)).alias("rest")
-    done = stage(docs.select(*NEEDED, rest))
+    rest = [F.struct(*map(named, others)).alias("rest")] if others else []
+    done = stage(docs.select(*NEEDED, *rest))
     return done.select(*(named(c) if c in NEEDED else F.col("rest").getField(c).alias(c) for c in docs.columns))
 
 
