@@ -50,6 +50,14 @@ class KeyedTable:
         """All rows as of the last complete change."""
         return self._read(list(self._manifest()[1].values()))
 
+    def touched_by(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of all parts that hold keys of ``changes``."""
+        parts, folders = self._manifest()
+        return self._read([folders[part] for part in self._parts_of(changes, parts) if part in folders])
+
+    def _parts_of(self, changes: DataFrame, parts: int) -> list[int]:
+        return [row.part for row in changes.select(self._part(parts).alias("part")).distinct().collect()] if parts else []
+
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Replace the parts that hold keys of ``changes`` by ``merge(stored rows, changes)``; return those parts' rows.
 
@@ -60,7 +68,7 @@ class KeyedTable:
         parts, folders = self._manifest()
         if not parts:
             parts = max(self.spark.sparkContext.defaultParallelism, changes.count() // ROWS_PER_PART)
-        touched = [row.part for row in changes.select(self._part(parts).alias("part")).distinct().collect()]
+        touched = self._parts_of(changes, parts)
         if not touched:
             return self._read([])
         merged = merge(self._read([folders[part] for part in touched if part in folders]), changes)

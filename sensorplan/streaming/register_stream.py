@@ -13,13 +13,10 @@ changes nothing.
   takes each unit's row from its newest batch, starting from the last
   published snapshot and reading only newer batches, and publishes a new one.
 * :func:`run_municipality_stream` needs to withdraw a unit's old
-  contribution when a newer version arrives.  A per-unit stateful operator
-  (``applyInPandasWithState``) remembers the contribution last counted and
-  emits the difference.  A stateless ``mapInPandas`` step before it keeps
-  each unit's newest row per Arrow batch, a map-side combine, so copies of
-  one unit do not all travel to the task holding its state.  Micro-batches
-  then add those differences to a small, versioned totals table (one row
-  per municipality).
+  contribution when a newer version arrives.  A stored table split by unit
+  holds the contribution last counted of every unit.  Each micro-batch is joined
+  with the parts of it that hold its units, and the differences are added to a
+  small, versioned totals table (one row per municipality).
 
 Both write their checkpoint and tables below a root folder in the shared
 folder; restarting with the same root resumes without losing or repeating rows.
@@ -28,19 +25,16 @@ folder; restarting with the same root resumes without losing or repeating rows.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from decimal import Decimal
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from sensorplan.session import path_status
 from sensorplan.operators import sizing
 from sensorplan.sources import snapshots
 from sensorplan.sources.catalog import Catalog
+from sensorplan.sources.keyed_table import KeyedTable
 from sensorplan.sources.register import UNIT_COLUMNS, normalise_ids, version_order
 from sensorplan.sources.tables import REGISTER_UNITS
 
@@ -143,59 +137,48 @@ def compact_potential_log(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------- municipality totals
 
-_STATE_SCHEMA = "t long, h long, municipality string, n_sensors long, cost_min long, cost_max long"
-_DELTA_SCHEMA = "municipality string, d_units long, d_sensors long, d_cost_min long, d_cost_max long"
+CONTRIBUTION = T.StructType(
+    [
+        T.StructField("unit_id", T.LongType()),
+        T.StructField("version", T.StructType([T.StructField("t", T.TimestampType()), T.StructField("h", T.LongType())])),
+        T.StructField("municipality", T.StringType()),
+        T.StructField("n_sensors", T.IntegerType()),
+        T.StructField("cost_min", T.DecimalType(12, 2)),
+        T.StructField("cost_max", T.DecimalType(12, 2)),
+    ]
+)
+_FIGURES = ("municipality", "n_sensors", "cost_min", "cost_max")
 
 
-def _cents(value) -> int:
-    return int((Decimal(value) * 100).to_integral_value()) if value is not None else 0
+def contributions(rows: DataFrame, cat: Catalog) -> DataFrame:
+    """What each unit's newest version among ``rows`` adds to its municipality."""
+    others = [c for c in UNIT_COLUMNS if c != "unit_id"]
+    newest = rows.groupBy("unit_id").agg(F.max_by(F.struct(*others), version_order()).alias("v"), F.max(version_order()).alias("version"))
+    return sizing.potential(newest.select("unit_id", "version", "v.*"), cat).select("unit_id", "version", *_FIGURES)
 
 
-def _newest_per_unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map-side combine: keep each unit's newest row within every Arrow batch.
+def newer_contributions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each unit's contribution from its newest version on either side."""
+    return stored.unionByName(changes).groupBy("unit_id").agg(
+        F.max("version").alias("version"), *(F.max_by(name, "version").alias(name) for name in _FIGURES)
+    )
 
-    Stateless, so it may run before the stateful operator.  Many copies or
-    versions of one unit inside a task reach the shuffle as one row per
-    batch, and a hot unit cannot pile its rows onto the task that holds its
-    state.  Vectorised pandas; no per-row Python.
-    """
-    for pdf in batches:
-        if not pdf.empty:
-            yield pdf.sort_values(["unit_id", "t", "h"]).drop_duplicates("unit_id", keep="last")
-
-
-def _contribution_changes(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """For one unit: withdraw the contribution last counted and add the newest version's, if newer."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        t, h = pdf["t"].to_numpy(), pdf["h"].to_numpy()
-        i = int(np.lexsort((h, t))[-1]) if len(t) > 1 else 0
-        order = (int(t[i]), int(h[i]))
-        if best is None or order > best[0]:
-            best = (order, pdf["municipality"].iat[i], pdf["n_sensors"].iat[i], pdf["cost_min"].iat[i], pdf["cost_max"].iat[i])
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    (t_new, h_new), municipality, n_sensors, cost_min, cost_max = best
-    if old is not None and (t_new, h_new) <= (old[0], old[1]):
-        return
-    new = (t_new, h_new, municipality if isinstance(municipality, str) else None, int(n_sensors), _cents(cost_min), _cents(cost_max))
-    if old is None:
-        rows = {"municipality": [new[2]], "d_units": [1], "d_sensors": [new[3]], "d_cost_min": [new[4]], "d_cost_max": [new[5]]}
-    else:
-        rows = {
-            "municipality": [old[2], new[2]],
-            "d_units": [-1, 1],
-            "d_sensors": [-old[3], new[3]],
-            "d_cost_min": [-old[4], new[4]],
-            "d_cost_max": [-old[5], new[5]],
-        }
-    state.update(new)
-    yield pd.DataFrame(rows)
+
+def total_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per municipality, what newer contributions add and the ones they replace take away."""
+    both = changes.alias("new").join(stored.alias("old"), "unit_id", "left")
+    newer = both.where(F.col("old.version").isNull() | (F.col("new.version") > F.col("old.version")))
+    signed = lambda side, sign: F.struct(
+        F.col(f"{side}.municipality").alias("municipality"),
+        F.when(F.col(f"{side}.version").isNotNull(), sign).otherwise(0).cast("long").alias("n_units"),
+        *((F.coalesce(f"{side}.{name}", F.lit(0)).cast(WIDE_COST) * sign).cast(WIDE_COST).alias(name) for name in _FIGURES[1:]),
+    )
+    return _added(newer.select(F.inline(F.array(signed("new", 1), signed("old", -1)))))
+
+
+def _added(totals: DataFrame) -> DataFrame:
+    figures = {"n_units": "long", "n_sensors": "long", "cost_min": WIDE_COST, "cost_max": WIDE_COST}
+    return totals.groupBy("municipality").agg(*(F.sum(name).cast(kind).alias(name) for name, kind in figures.items()))
 
 
 def run_municipality_stream(
@@ -207,45 +190,26 @@ def run_municipality_stream(
     file_glob: str | None = None,
 ) -> DataFrame:
     """Process all register rows available under ``source`` and return the running totals."""
-    rows = read_register_stream(spark, source, files_per_batch, file_glob)
-    order = version_order()
-    sized = sizing.potential(rows, cat).select(
-        "unit_id",
-        F.unix_micros(order["t"]).alias("t"),
-        order["h"].alias("h"),
-        "municipality",
-        "n_sensors",
-        "cost_min",
-        "cost_max",
-    )
-    combined = sized.mapInPandas(_newest_per_unit, sized.schema)
-    deltas = combined.groupBy("unit_id").applyInPandasWithState(
-        _contribution_changes, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    counted = KeyedTable(spark, f"{root}/contributions", "unit_id", CONTRIBUTION)
     versions = f"{root}/totals"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        change = batch.groupBy("municipality").agg(
-            F.sum("d_units").alias("n_units"),
-            F.sum("d_sensors").alias("n_sensors"),
-            F.sum("d_cost_min").alias("cost_min_cents"),
-            F.sum("d_cost_max").alias("cost_max_cents"),
-        )
-        previous = _latest_totals(spark, versions, before=batch_id)
-        merged = previous.unionByName(change).groupBy("municipality").agg(
-            *[F.sum(c).alias(c) for c in ("n_units", "n_sensors", "cost_min_cents", "cost_max_cents")]
-        )
-        snapshots.write_table(merged, f"{versions}/v={batch_id}")
+        # New totals are complete before the contributions move on.  A batch that is replayed after a
+        # stop in between finds its totals there, and must not compare itself with its own contributions.
+        changes = contributions(batch, cat).persist()
+        if path_status(spark, f"{versions}/v={batch_id}/_SUCCESS") is None:
+            change = total_changes(counted.touched_by(changes), changes)
+            previous = _latest_totals(spark, versions, before=batch_id)
+            snapshots.write_table(_added(previous.unionByName(change)), f"{versions}/v={batch_id}")
+        counted.upsert(changes, newer_contributions)
+        changes.unpersist()
 
-    _run(
-        deltas.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(merge_batch)
-    )
+    rows = read_register_stream(spark, source, files_per_batch, file_glob)
+    _run(rows.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(merge_batch))
     return municipality_totals(spark, versions)
 
 
-_TOTALS_SCHEMA = "municipality string, n_units long, n_sensors long, cost_min_cents long, cost_max_cents long, v long"
+_TOTALS_SCHEMA = f"municipality string, n_units long, n_sensors long, cost_min {WIDE_COST}, cost_max {WIDE_COST}, v long"
 
 
 def _latest_totals(spark: SparkSession, versions: str, before: int) -> DataFrame:
@@ -264,10 +228,4 @@ def municipality_totals(spark: SparkSession, versions: str) -> DataFrame:
     table = spark.read.schema(_TOTALS_SCHEMA).parquet(versions)
     newest = table.agg(F.max("v")).first()[0]
     current = table.filter(F.col("v") == F.lit(newest))
-    return current.filter(F.col("municipality").isNotNull() & (F.col("n_units") > 0)).select(
-        "municipality",
-        "n_units",
-        "n_sensors",
-        (F.col("cost_min_cents").cast("decimal(22,0)") / 100).cast(WIDE_COST).alias("cost_min"),
-        (F.col("cost_max_cents").cast("decimal(22,0)") / 100).cast(WIDE_COST).alias("cost_max"),
-    )
+    return current.filter(F.col("municipality").isNotNull() & (F.col("n_units") > 0)).drop("v")

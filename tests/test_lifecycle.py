@@ -82,6 +82,22 @@ def test_municipality_stream_retracts_and_resumes(spark, request, which):
     assert_same(result, duck(tables), portfolio.INVESTMENT_BY_MUNICIPALITY_SQL)
 
 
+def test_municipality_stream_counts_once_after_a_stop_within_a_batch(spark, odd_dir, monkeypatch):
+    source, slices = split_export(odd_dir, 2)
+    deliver(source, slices, 0)
+    root, cat = fresh_root(), catalog(spark, odd_dir)
+    run = lambda: rs.run_municipality_stream(spark, source, cat, root, files_per_batch=1, file_glob="register_units*.parquet")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:  # the totals of the batch are written, its contributions are not
+        patched.setattr(keyed_table.KeyedTable, "upsert", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert_same(run(), duck(odd_dir), portfolio.INVESTMENT_BY_MUNICIPALITY_SQL)
+
+
 # ----------------------------------------------------------------- snapshots
 
 
