@@ -1,10 +1,11 @@
 """Find personal data by fixed patterns and by weak supervision over looser candidates.
 
 Patterns decide e-mail addresses, IP addresses, payment cards and international phone
-numbers.  Numbers that look like cards or phones but fail those patterns become candidates.
-Labelers vote on each candidate: its shape, a gazetteer of leading digits and the words before
-it.  Expectation-maximisation estimates how reliable each labeler is from how often they
-agree, and a span classifier learns from the resulting beliefs.
+numbers.  Numbers that look like cards or phones but fail those patterns, and capitalised words
+after a known given name, become candidates.  Labelers vote on each candidate: its shape, a
+gazetteer (of given names, or of first digits for numbers) and the words before it.
+Expectation-maximisation estimates how reliable each labeler is from how often they agree, and
+a span classifier learns from the resulting beliefs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorplan.llm.columns import bound
+from sensorplan.llm.columns import bound, totals_before
 from sensorplan.llm.storage import stored
 
 # Every pattern starts where a run of its characters starts, or where the last match ended, and its
@@ -31,9 +32,21 @@ _OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 CANDIDATE = r"(?<![0-9A-Za-z.+(-])\(?[0-9](?:[ ().-]{0,2}[0-9]){8,18}+(?![0-9A-Za-z])"
 CONTEXT = r"(?i)(?:tel|phone|call|fax|mobile|card|visa|account|konto|tarjeta|carte|karte|número|numéro)[^\n]{0,15}$"
 LEADING = r"^\(?(?:4|5[1-5]|3[47]|6011|0)"  # first digits of common card issuers, and of national dialling
-LABELERS = ("shape", "leading", "context")
+
+#: Common given names in English, Spanish, German and French.
+GIVEN_NAMES = (
+    "Alexander", "Alice", "Andrea", "Andrew", "Anna", "Anne", "Antonio", "Barbara", "Carlos", "Carmen", "Catherine", "Charles", "Christine",
+    "Claudia", "Daniel", "David", "Elena", "Elizabeth", "Emma", "Francisco", "François", "Hans", "Heike", "Isabel", "Isabelle", "Jacques",
+    "James", "Javier", "Jean", "Jennifer", "John", "Jorge", "José", "Juan", "Julia", "Jürgen", "Karin", "Klaus", "Laura", "Linda", "Lucía",
+    "Luis", "Manuel", "Maria", "Marie", "María", "Mary", "Michael", "Michel", "Miguel", "Monika", "Nathalie", "Nicolas", "Olivier", "Patricia",
+    "Paul", "Pedro", "Peter", "Philippe", "Pierre", "Robert", "Sabine", "Sarah", "Sophie", "Stefan", "Susan", "Thomas", "Ursula", "William", "Wolfgang",
+)
+SURNAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+ADDRESSED = r"(?i)(?:dear|mrs?|ms|dr|name|from|by|regards|herrn?|frau|von|señora?|don|doña|estimad[oa]|madame|monsieur|chère?)[.,:]?\s{1,2}$"
+LABELERS = ("shape", "listed", "context")
 ROUNDS = 50
 SURE = 0.9
+TEXT_BLOCK = 4096  # characters
 
 
 def _luhn(digits: Column) -> Column:
@@ -49,47 +62,75 @@ def _valid(kind: str, found: Column) -> Column:
 
 
 def _spans(kind: str, pattern: str) -> Column:
-    """Where a pattern matches, in code points, from the lengths of the matches and of the text between them."""
+    """Where a pattern matches, in code points, with the match and the 24 characters before it.
+
+    Positions come from the lengths of the matches and of the text between them.
+    """
     text = F.coalesce("text", F.lit(""))
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
-
-    def place(found: Column) -> Column:
-        gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
-        step = lambda state, x: F.struct(
-            (state["at"] + x["gap"] + F.length(x["value"])).alias("at"),
-            F.concat(
-                state["spans"],
-                F.array(F.struct(F.lit(kind).alias("kind"), (state["at"] + x["gap"]).alias("start"), (state["at"] + x["gap"] + F.length(x["value"])).alias("end"), x["value"].alias("value"))),
-            ).alias("spans"),
-        )
-        pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda value, gap: F.struct(gap.alias("gap"), value.alias("value")))
-        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
+    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,before:string>>")
+
+    def place(found: Column, gaps: Column, before: Column) -> Column:
+        def span(value: Column, i: Column) -> Column:
+            start = F.get(before, i) + F.length(F.get(gaps, i))
+            return F.struct(
+                F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), F.right(F.get(gaps, i), F.lit(24)).alias("before")
+            )
+
+        return F.transform(found, span)
+
+    def placed(found: Column) -> Column:
+        sizes = lambda gaps: F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda value, gap: F.length(gap) + F.length(value))
+        return bound(F.split(text, pattern, -1), lambda gaps: bound(totals_before(sizes(gaps)), lambda before: place(found, gaps, before)))
+
+    spans = bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, none).otherwise(placed(found)))
+    return F.filter(spans, lambda span: _valid(kind, span["value"]))
+
 
-    placed = bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, none).otherwise(place(found)))
-    return F.filter(placed, lambda span: _valid(kind, span["value"]))
+def _starts_anew(spans: Column) -> Column:
+    """For every span, sorted by start, whether it begins at or after the end of all spans before it.
+
+    That is so if the span begins no earlier than the i-th smallest end, where i spans lie before it.
+    """
+    ends = F.array_sort(F.transform(spans, lambda span: span["end"]))
+    return bound(ends, lambda ends: F.transform(spans, lambda span, i: (i == 0) | (span["start"] >= F.get(ends, i - 1))))
 
 
-def detected(docs: DataFrame) -> DataFrame:
-    """Add ``base`` spans (by kind, then start) and ``candidates`` with the labelers' votes."""
-    found = docs.withColumn("base", F.concat(*(_spans(kind, pattern) for kind, pattern in PATTERNS.items())))
-    apart = lambda span: ~F.exists("base", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+def _apart(candidates: Column, base: Column) -> Column:
+    """The candidates that touch no base span and no other candidate before them."""
+    fixed = F.transform(base, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(-1).alias("at")))
+    numbered = F.transform(candidates, lambda s, i: F.struct(s["start"].alias("start"), s["end"].alias("end"), i.alias("at")))
+    free = lambda spans, anew: F.filter(
+        F.transform(spans, lambda s, i: F.when(F.get(anew, i) & F.coalesce(F.get(anew, i + 1), F.lit(True)), s["at"]).otherwise(-1)), lambda at: at >= 0
+    )
+    places = bound(F.array_sort(F.concat(numbered, fixed)), lambda spans: bound(_starts_anew(spans), lambda anew: free(spans, anew)))
+    return F.when(F.size(candidates) == 0, candidates).otherwise(F.transform(places, lambda at: F.get(candidates, at)))
+
+
+def detected(docs: DataFrame, names: tuple[str, ...] = GIVEN_NAMES) -> DataFrame:
+    """The columns ``docs``, a struct of the given ones, ``base`` spans (by kind, then start), and ``candidates`` with votes."""
+    found = docs.select(
+        F.struct(*(docs[name] for name in docs.columns)).alias("docs"),
+        docs["text"].alias("text"),
+        F.concat(*(_spans(kind, pattern) for kind, pattern in PATTERNS.items())).alias("base"),
+    )
+    person = rf"(?=[A-Z])(?<!\p{{L}})(?:{'|'.join(names)}) {SURNAME}(?!\p{{L}})"
 
     def votes(span: Column) -> Column:
-        digits = F.regexp_replace(span["value"], "[^0-9]", "")
-        before = F.substring(F.col("text"), F.greatest(span["start"] - 24, F.lit(0)) + 1, F.least(span["start"], F.lit(25)))
-        shaped = F.length(digits).isin(10, 16) | span["value"].rlike(r"^\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}$")
+        digits, named = F.regexp_replace(span["value"], "[^0-9]", ""), span["kind"] == "name"
+        shaped = F.length(digits).isin(10, 16) | span["value"].rlike(r"^\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}$") | (named & span["value"].rlike(r" \S{3,}$"))
         return F.struct(
-            F.when(F.length(digits) >= 14, "card").otherwise("phone").alias("kind"),
+            F.when(named, "name").when(F.length(digits) >= 14, "card").otherwise("phone").alias("kind"),
             span["start"].alias("start"),
             span["end"].alias("end"),
             shaped.cast("int").alias("shape"),
-            span["value"].rlike(LEADING).cast("int").alias("leading"),
-            before.rlike(CONTEXT).cast("int").alias("context"),
+            (named | span["value"].rlike(LEADING)).cast("int").alias("listed"),
+            F.when(named, span["before"].rlike(ADDRESSED)).otherwise(span["before"].rlike(CONTEXT)).cast("int").alias("context"),
             F.length(digits).alias("digits"),
-            span["value"].rlike("[^0-9]").cast("int").alias("divided"),
+            (~named & span["value"].rlike("[^0-9]")).cast("int").alias("divided"),
         )
 
-    return found.withColumn("candidates", F.transform(F.filter(_spans("number", CANDIDATE), apart), votes))
+    loose = F.concat(_spans("number", CANDIDATE), _spans("name", person))
+    return found.withColumn("loose", loose).select("docs", "text", "base", F.transform(_apart(F.col("loose"), F.col("base")), votes).alias("candidates"))
 
 
 def reliabilities(patterns: list[tuple[tuple[int, ...], int]]) -> dict[tuple[int, ...], float]:
@@ -144,40 +185,63 @@ def span_classifier(found: DataFrame):
     return probability
 
 
+def _found(docs: DataFrame) -> DataFrame:
+    """The columns ``docs`` (a struct of the given ones), ``text``, ``base`` and ``added``."""
+    found = detected(docs)
+    probability = span_classifier(stored(found.select("candidates").where(F.size("candidates") > 0), "candidates"))
+    plain = lambda span: F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+    added = F.transform(F.filter("candidates", lambda span: probability(span) >= SURE), plain)
+    return found.select("docs", "text", F.transform("base", plain).alias("base"), added.alias("added"))
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """Add ``base`` and ``added`` spans of personal data to every document.
 
     A span has ``kind``, ``start`` and ``end`` (code points, end exclusive).  Base spans are those of
     the patterns; added ones are candidates that the trained classifier is ``SURE`` of.  They never
-    overlap.  Null and empty texts have none.
+    overlap base ones.  Null and empty texts have none.  Own columns ``base`` and ``added`` are replaced.
     """
-    found = detected(docs)
-    probability = span_classifier(stored(found.select("candidates").where(F.size("candidates") > 0), "candidates"))
-    plain = lambda span: F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
-    added = F.transform(F.filter("candidates", lambda span: probability(span) >= SURE), plain)
-    return found.select(*docs.columns, F.transform("base", plain).alias("base"), added.alias("added"))
+    own = [F.col("docs").getField(name).alias(name) for name in docs.columns if name not in ("base", "added")]
+    return _found(docs).select(*own, "base", "added")
 
 
-def without_personal_data(docs: DataFrame) -> DataFrame:
-    """Put the kind in angle brackets, such as ``<email>``, in place of every span found; columns stay as they are."""
-    spans = F.array_sort(F.transform(F.concat("base", "added"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+def _masked(text: Column, spans: Column) -> Column:
+    """The text with the kind in angle brackets in place of every span; overlapping ones become one.
 
-    def cut(state: Column, span: Column) -> Column:
-        piece = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        name = F.when(span["start"] >= state["at"], F.concat(F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(span["end"], state["at"]).alias("at"), F.concat(state["parts"], F.array(piece, name)).alias("parts"))
+    The text is first cut into blocks, since reaching a character far into a text takes as long as reading up to it.
+    """
+
+    def pieces(spans: Column, blocks: Column) -> Column:
+        ends = F.array_sort(F.transform(spans, lambda span: span["end"]))
+        first = lambda anew: F.filter(F.transform(spans, lambda _, i: F.when(F.get(anew, i), i).otherwise(-1)), lambda i: i >= 0)
+
+        def cut(start: Column, end: Column) -> Column:
+            at = (start / TEXT_BLOCK).cast("int")
+            near = F.array_join(F.slice(blocks, at + 1, (end / TEXT_BLOCK).cast("int") - at + 1), "")
+            return F.substring(near, start - at * TEXT_BLOCK + 1, end - start)
+
+        def joined(starts: Column, ends: Column) -> Column:
+            before = lambda k: F.when(k > 0, F.get(ends, F.get(starts, k) - 1)).otherwise(0)
+            middle = F.transform(starts, lambda i, k: F.concat(cut(before(k), F.get(spans, i)["start"]), F.lit("<"), F.get(spans, i)["kind"], F.lit(">")))
+            return F.concat(F.array_join(middle, ""), cut(F.get(ends, F.size(ends) - 1), F.length(text)))
+
+        return bound(bound(_starts_anew(spans), first), lambda starts: bound(ends, lambda ends: joined(starts, ends)))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    finish = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-    masked = F.when(F.size("base") + F.size("added") == 0, F.col("text")).otherwise(F.aggregate(spans, start, cut, finish))
-    found = personal_data(docs).withColumn("text", masked)
-    return found.select(docs.columns)
+    blocks = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{TEXT_BLOCK}}}"), F.lit(0))
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return F.when(F.size(spans) == 0, text).otherwise(bound(ordered, lambda spans: bound(blocks, lambda blocks: pieces(spans, blocks))))
+
+
+def without_personal_data(docs: DataFrame) -> DataFrame:
+    """Put the kind in angle brackets, such as ``<email>``, in place of every span found; columns stay as they are."""
+    masked = _masked(F.col("text"), F.concat("base", "added"))
+    return _found(docs).select(*(masked.alias(name) if name == "text" else F.col("docs").getField(name).alias(name) for name in docs.columns))
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, positions and a digest of the personal data in every document of ``documents``."""
     found = personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
-    order = F.create_map(*(x for k, kind in enumerate(PATTERNS) for x in (F.lit(kind), F.lit(k))))
+    order = F.create_map(*(x for k, kind in enumerate((*PATTERNS, "name")) for x in (F.lit(kind), F.lit(k))))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     ranked = F.transform(F.concat("base", "added"), lambda s: F.struct(order[s["kind"]].alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
