@@ -7,6 +7,7 @@ import bisect
 import gzip
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,6 +18,7 @@ from sensorplan.llm.storage import stored
 from sensorplan.session import run_dir
 
 LINES = 500  # index lines in one compressed block
+IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _INDEX = "file string, keys array<string>, offsets array<long>, lengths array<long>"
 _RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
@@ -26,21 +28,23 @@ def _member(data: bytes) -> bytes:
 
 
 def _record(row: dict) -> bytes:
-    """One WARC record.  A revisit names its response and carries no payload."""
+    """One WARC record, dated when it is written.  A revisit names its response's page and digest and carries no payload."""
     payload = (row["html"] or "").encode()
     revisit = row["refers_to"] is not None
     digest = base64.b32encode(bytes.fromhex(row["sha1"])).decode()
     url = (row["url"] or "").encode("unicode_escape").decode()
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{'' if row['page_id'] is None else row['page_id']}>",
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
+        "WARC-Date": datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
         "WARC-Target-URI": url,
         "WARC-Payload-Digest": f"sha1:{digest}",
+        "X-Page-ID": "" if row["page_id"] is None else row["page_id"],
         "X-Payload-Length": len(payload),
         "Content-Length": 0 if revisit else len(payload),
     }
     if revisit:
-        headers["WARC-Refers-To"] = f"<urn:page:{row['refers_to']}>"
+        headers |= {"WARC-Profile": IDENTICAL_PAYLOAD, "X-Refers-To-Page": row["refers_to"]}
     lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items())
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + (b"" if revisit else payload) + b"\r\n\r\n"
 
@@ -48,14 +52,14 @@ def _record(row: dict) -> bytes:
 def _parsed(data: bytes) -> dict:
     head, _, rest = data.partition(b"\r\n\r\n")
     headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    number = lambda name: int(value) if (value := headers.get(name, "")[10:-1]) else None
+    number = lambda name: int(value) if (value := headers.get(name)) else None
     return {
-        "page_id": number("WARC-Record-ID"),
+        "page_id": number("X-Page-ID"),
         "url": headers["WARC-Target-URI"].encode().decode("unicode_escape"),
         "payload_bytes": int(headers["X-Payload-Length"]),
         "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha1:"),
         "record_type": headers["WARC-Type"],
-        "refers_to": number("WARC-Refers-To"),
+        "refers_to": number("X-Refers-To-Page"),
         "payload": rest[: int(headers["Content-Length"])],
     }
 

@@ -46,7 +46,8 @@ def planned_copies(docs: DataFrame, seed: int = 1) -> DataFrame:
     of small cells, so a large source is spread over many tasks.
 
     Null texts have size 0; a null source is a source of its own, listed last.  Repeated rows
-    count one by one.  The choice depends on the rows and the seed only.
+    count one by one.  The choice depends on the rows and the seed only.  Own columns with the names
+    of added ones are replaced.  No rows give no rows.
     """
     drawn = F.xxhash64(F.lit(seed), "doc_id", "text")
     size_class = F.floor(8 * F.log2(F.col("size") + 1)).cast("int")

@@ -228,13 +228,13 @@ def _grouped(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of each near-duplicate group, and every document without words.
 
-    Fully repeated rows count as copies.  Columns are those of ``docs``.
+    Fully repeated rows count as copies.  Columns are those of ``docs``, whatever their names.
     """
     wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     kept = _grouped(docs.where(~wordless)).where("kept").select("node").distinct()
-    marked = docs.where(~wordless).withColumns({"node": _node(), "text_key": F.md5("text")})
+    marked = docs.where(~wordless).select(F.struct("*").alias("docs"), _node().alias("node"), F.md5("text").alias("text_key"))
     single = marked.join(kept, "node", "left_semi").dropDuplicates(["node", "text_key"])
-    return single.select(docs.columns).union(docs.where(wordless))
+    return single.select("docs.*").union(docs.where(wordless))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

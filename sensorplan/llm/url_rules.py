@@ -87,7 +87,8 @@ def judged_urls(pages: DataFrame, allow: tuple[str, ...] = ALLOW, block: tuple[s
     A rule is a host and the start of a path; it fits the host and its subdomains.  For each
     shape of rule (labels in the host, characters in the path) a URL has one key, and the
     cascades say whether that key is a rule, so no table of rules is joined.  URLs that no
-    rule fits, null and malformed ones included, are allowed.
+    rule fits, null and malformed ones included, are allowed.  Repeated rows are judged each, no rows
+    give no rows, and own columns ``host`` and ``path`` are replaced.
     """
     host, path = url_parts(F.col("url"))
     parts = pages.withColumns({"host": F.coalesce(host, F.lit("")), "path": F.coalesce(path, F.lit(""))})

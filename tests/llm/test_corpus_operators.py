@@ -278,6 +278,40 @@ def test_archive_round_trip(spark):
     assert {row.page_id for row in captures.read_archive(directory, "com,a", "com,b").collect()} == {1, 2, 5}
 
 
+def test_records_have_the_headers_that_the_format_requires():
+    row = {"page_id": 7, "url": "http://a.com/", "html": "é", "sha1": hashlib.sha1("é".encode()).hexdigest(), "refers_to": None}
+    for refers_to in (None, 9):
+        records = [captures._record(row | {"refers_to": refers_to}) for _ in range(2)]
+        head, _, rest = records[0].partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        headers = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", headers["WARC-Date"])
+        assert re.fullmatch("<urn:uuid:[0-9a-f-]{36}>", headers["WARC-Record-ID"]) and records[0] != records[1]
+        assert ("WARC-Profile" in headers) == (headers["WARC-Type"] == "revisit") == (refers_to is not None)
+        assert len(rest) == int(headers["Content-Length"]) + 4
+        assert captures._parsed(records[0])["refers_to"] == refers_to
+
+
+def test_every_copy_of_a_page_is_read_back(spark):
+    rng = random.Random(4)
+    urls = ["http://a.com/", "https://B.a.com/x?y", None, "", "no url", "http://a.com:80/é\t"]
+    pages = [(rng.choice([None, *range(40)]), rng.choice(urls), rng.choice([None, "", "<p>", "é" * 400_000, *map(str, range(9))]), "own") for _ in range(120)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, key string")
+    largest = {}
+    for page_id, _, html, _ in pages:
+        if page_id is not None:
+            largest[html or ""] = max(page_id, largest.get(html or "", page_id))
+    expected = Counter()
+    for page_id, _, html, _ in pages:
+        first = largest.get(html or "")
+        refers_to = None if page_id == first else first
+        digest = base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
+        expected[page_id, len((html or "").encode()), digest, "response" if refers_to is None else "revisit", refers_to] += 1
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    assert Counter(map(tuple, captures.read_archive(captures.write_archive(table)).select(columns).collect())) == expected
+    assert captures.read_archive(captures.write_archive(table.limit(0))).isEmpty()
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     empty, items = docs.limit(0), spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
