@@ -1,8 +1,10 @@
-"""What register refreshes changed, and which units need one."""
+"""What register refreshes changed, which units need one, and how the potential developed over time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorplan.operators import sizing
@@ -57,3 +59,40 @@ def stale_units(units: DataFrame, cat: Catalog, cutoff) -> DataFrame:
         "unit_id", "building_id", "municipality", "address", "changed_at", "n_sensors", "cost_max",
         (F.col("cost_max").cast("double") / F.lit(whole).cast("double")).alias("cost_share"),
     )
+
+
+def _month(time: Column) -> Column:
+    """The first day of the UTC month of a timestamp, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int")), "month")
+
+
+def potential_history(rows: DataFrame, cat: Catalog, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """Units, sensors and costs per municipality at the end of every month, as the register stood then.
+
+    A unit's last version of each month adds to its municipality from that month on, and is taken
+    out again in the month of the next one.  These changes are added up per month, so the work grows
+    with the register's changes and not with units times months.
+    """
+    first, last = F.lit(first_month), F.lit(last_month)
+    month = F.greatest(_month(change_time()), first)
+    versions = (
+        rows.withColumn("month", month)
+        .where(F.col("month") <= last)
+        .groupBy("unit_id", "month")
+        .agg(F.max_by(F.struct(*_SIZED_BY), change_time()).alias("version"))
+    )
+    sums = {"n_units": "bigint", "n_sensors": "bigint", "cost_min": "decimal(22,2)", "cost_max": "decimal(22,2)"}
+    sized = sizing.potential(versions.select("unit_id", "month", "version.*"), cat).withColumn("n_units", F.lit(1))
+    until = F.lead("month").over(Window.partitionBy("unit_id").orderBy("month"))
+    signed = lambda when, sign: F.struct(when.alias("month"), *((F.col(name).cast(kind) * sign).cast(kind).alias(name) for name, kind in sums.items()))
+    changes = (
+        sized.select("municipality", "month", *sums, until.alias("until"))
+        .select("municipality", F.inline(F.array(signed(F.col("month"), 1), signed(F.col("until"), -1))))
+        .where(F.col("month").isNotNull())
+        .groupBy("municipality", "month")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+    )
+    # From here on there is at most one row per municipality and month.
+    months = changes.select("municipality", F.explode(F.sequence("month", last, F.expr("interval 1 month"))).alias("at"), *sums)
+    totals = months.groupBy("municipality", F.col("at").alias("month")).agg(*(F.sum(name).cast(kind).alias(name) for name, kind in sums.items()))
+    return totals.where(F.col("n_units") > 0).select("month", "municipality", *sums)

@@ -113,6 +113,21 @@ SELECT cell_size, CAST(floor(list_avg([p.x for p in points]) / cell_size) * cell
 FROM buildings CROSS JOIN sizes WHERE len(points) > 0 GROUP BY ALL
 """
 
+# Every month's register in turn: the sizing statements over the rows up to its end, for all months at once.
+POTENTIAL_HISTORY_SQL = """
+WITH months AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2026-12-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+versions AS (
+  SELECT month, u.*, row_number() OVER (PARTITION BY month, unit_id ORDER BY changed_at DESC NULLS LAST) AS place
+  FROM months JOIN register_units u ON changed_at IS NULL OR changed_at < month + INTERVAL 1 MONTH
+),
+numbered AS (SELECT *, row_number() OVER () AS id FROM versions WHERE place = 1),
+register AS (SELECT * REPLACE (id AS unit_id) FROM numbered),
+""" + POTENTIAL_CTES.replace("FROM register_units)", "FROM register)") + """
+SELECT n.month, n.municipality, count(*) AS n_units, sum(p.n_sensors) AS n_sensors,
+       CAST(sum(p.cost_min) AS DECIMAL(22,2)) AS cost_min, CAST(sum(p.cost_max) AS DECIMAL(22,2)) AS cost_max
+FROM numbered n JOIN potential p ON p.unit_id = n.id GROUP BY n.month, n.municipality
+"""
+
 # ----------------------------------------------------------------- jobs
 
 
@@ -146,6 +161,13 @@ def refresh_changes(spark: SparkSession, tables_dir: str, cutoff: dt.datetime =
     return refreshes.refresh_changes(read_register_units(spark, tables_dir), catalog(spark, tables_dir), cutoff)
 
 
+def potential_history(
+    spark: SparkSession, tables_dir: str, first_month: dt.date = dt.date(2024, 1, 1), last_month: dt.date = dt.date(2026, 12, 1)
+) -> DataFrame:
+    """Per month and municipality: units, sensors and costs as the register stood at the month's end."""
+    return refreshes.potential_history(read_register_units(spark, tables_dir), catalog(spark, tables_dir), first_month, last_month)
+
+
 def bundle_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair and triple of sensors that buildings need together, with pieces and separate prices."""
     cat = catalog(spark, tables_dir)

@@ -103,6 +103,18 @@ def test_a_late_row_does_not_count_as_a_change(spark, small_dir):
     assert (new.change, new.facts, new.n_sensors_before) == ("new", [], None)
 
 
+def test_the_last_month_is_the_whole_potential(spark, odd_dir):
+    history = planning.potential_history(spark, odd_dir, dt.date(2025, 3, 1), dt.date(2027, 2, 1))
+    last = history.where("month = '2027-02-01'").agg(F.sum("n_units"), F.sum("n_sensors"), F.sum("cost_max")).first()
+    assert tuple(last) == tuple(potential(spark, odd_dir).agg(F.count("unit_id"), F.sum("n_sensors"), F.sum("cost_max")).first())
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        elsewhere = spark_rows(planning.potential_history(spark, odd_dir, dt.date(2025, 3, 1), dt.date(2027, 2, 1)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert elsewhere == spark_rows(history)
+
+
 def test_all_cell_sizes_have_equal_totals(spark, medium_dir):
     cells = planning.map_grid(spark, medium_dir)
     sums = cells.groupBy("cell_size").agg(*(F.sum(name) for name in ("n_buildings", "n_units", "n_sensors", "cost_min", "cost_max")))
