@@ -164,8 +164,7 @@ def approx_buildings_by_municipality(pot: DataFrame, rsd: float = 0.01) -> DataF
     """Per municipality: exact units and a HyperLogLog++ estimate of distinct buildings.
 
     The sketch merges map-side and has a fixed size per group, so the cost
-    does not depend on how many buildings a municipality holds; small groups
-    are counted exactly by the sketch's sparse form.
+    does not depend on how many buildings a municipality holds.
     """
     rows = pot.filter(F.col("building_id").isNotNull() & F.col("municipality").isNotNull())
     return rows.groupBy("municipality").agg(
