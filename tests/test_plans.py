@@ -73,3 +73,8 @@ def test_tiers_of_units_and_buildings_come_from_one_scan(spark, small_dir, plain
     scans, text = register_scans(portfolio.tier_distribution(spark, small_dir))
     assert not any(node in text for node in PYTHON_NODES)
     assert len(scans) == 1
+
+
+def test_use_cases_of_buildings_come_from_one_scan(spark, small_dir, plain_plans):
+    scans, _ = register_scans(drilldown.building_use_cases(spark, small_dir))
+    assert len(scans) == 1
