@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from sensorplan.llm.storage import stored
 from sensorplan.llm.texthash import buffers, row_groups, word_hashes
 
-MOST_LABELLED = 20_000  # labelled documents that the classifier is fitted on
-MOST_TELLING = 20_000  # words that speak against a document, per fault
+MOST_LABELLED = 20_000  # labelled documents that the classifier is fitted on; this bounds its word lists too
 TELLING = 15.0  # likelihood ratio from which a word tells: chance gives it once in ten thousand words
-SITE_PRIOR, PATH_PRIOR = 50, 50  # documents that a site's and a path's prior count for
 FAULTS = ("poor", "toxic")
 SHAPES = 5  # features that need no word list
 
@@ -28,11 +26,11 @@ class Fault(NamedTuple):
     slopes: np.ndarray
 
     def evidence(self, words: np.ndarray) -> float:
-        """The weight of the five most telling words: a few decide, not the length of the text."""
+        """The length of the vector of all telling words' weights: strong words decide, not many weak ones."""
         if not len(self.words):
             return 0.0
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return float(np.sort(self.weights[at[self.words[at] == words]])[-5:].sum())
+        return float(np.linalg.norm(self.weights[at[self.words[at] == words]]))
 
     def chance(self, shapes: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
         values = np.column_stack([shapes, [self.evidence(own) for own in words]])
@@ -84,8 +82,6 @@ def _telling_words(rows: DataFrame, fault: str) -> tuple[np.ndarray, np.ndarray]
         counts.where("bad >= 3")
         .select("word", odds.alias("odds"), ratio.alias("ratio"))
         .where((F.col("odds") > 0) & (F.col("ratio") >= TELLING))
-        .orderBy(F.desc("ratio"), "word")
-        .limit(MOST_TELLING)
         .toArrow()
     )
     order = np.argsort(found["word"].to_numpy())
@@ -138,49 +134,105 @@ def fit_classifier(docs: DataFrame, labels: DataFrame) -> list[Fault]:
     ]
 
 
+def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``text_good``: how likely a document is good, by its text alone."""
+    faults = docs.sparkSession.sparkContext.broadcast(fit_classifier(docs, labels))
+
+    def score(text: pa.Array) -> pa.Array:
+        shapes, words = _shapes(text)
+        good = np.ones(len(text))
+        for fault in faults.value:
+            good *= 1 - fault.chance(shapes, words)
+        return pa.array(good)
+
+    return docs.withColumn("text_good", F.arrow_udf(score, "double")("text"))
+
+
+def site_posteriors(scored: DataFrame, site: str, path: str) -> tuple[DataFrame, float]:
+    """The shrunken mean of ``text_good`` for every site and path, and the mean over all rows.
+
+    A nested analysis of variance splits the spread of ``text_good`` into that within paths, between
+    the paths of a site and between sites.  A site moves from the overall mean toward its own by the
+    share of its variance that noise does not explain, and a path from its site's mean likewise.
+    """
+    n, mean = F.col("n"), F.col("mean")
+    value = F.col("text_good")
+    spread = F.coalesce(F.var_pop(value), F.lit(0.0)) * F.count("*")
+    groups = scored.groupBy(F.col(site).alias("site"), F.col(path).alias("path"))
+    paths = stored(groups.agg(F.count("*").alias("n"), F.avg(value).alias("mean"), spread.alias("within")), "paths")
+    squares, total = F.sum(n * mean * mean), F.sum(n * mean)
+    sites = paths.groupBy("site").agg(
+        F.sum("n").alias("site_n"),
+        (total / F.sum("n")).alias("site_mean"),
+        (squares - total * total / F.sum("n")).alias("between"),
+        F.sum("within").alias("within"),
+        F.count("*").alias("paths"),
+        (F.sum(n * n) / F.sum("n")).alias("path_rows"),  # rows of the path that a row of the site lies in, on average
+    )
+    whole = sites.agg(
+        F.sum("site_n").alias("n"),
+        F.count("*").alias("sites"),
+        F.sum("paths").alias("paths"),
+        F.sum("within").alias("within"),
+        F.sum("between").alias("between"),
+        F.sum("path_rows").alias("path_rows"),
+        F.sum(F.col("site_n") * F.col("path_rows")).alias("path_squares"),
+        F.sum(F.col("site_n") * F.col("site_n")).alias("site_squares"),
+        F.sum(F.col("site_n") * F.col("site_mean")).alias("sum"),
+        F.sum(F.col("site_n") * F.col("site_mean") * F.col("site_mean")).alias("squares"),
+    ).first()
+    if not whole.n:
+        return paths.select("site", "path", mean.alias("path_good")), 0.5
+    overall = whole.sum / whole.n
+    share = lambda part, size: max(part, 0.0) / size if size > 1e-9 else 0.0
+    noise = share(whole.within, whole.n - whole.paths)
+    of_paths = share(whole.between - (whole.paths - whole.sites) * noise, whole.n - whole.path_rows)
+    by_paths = of_paths * (whole.path_rows - whole.path_squares / whole.n)
+    between = whole.squares - whole.sum * overall
+    of_sites = share(between - (whole.sites - 1) * noise - by_paths, whole.n - whole.site_squares / whole.n)
+
+    def shrunk(own: Column, prior: Column, variance: float, error: Column) -> Column:
+        return prior + (own - prior) * (variance / (variance + error)) if variance else prior
+
+    site_error = (noise + of_paths * F.col("path_rows")) / F.col("site_n")
+    sites = sites.select(F.col("site").alias("of_site"), shrunk(F.col("site_mean"), F.lit(overall), of_sites, site_error).alias("site_good"))
+    joined = paths.join(sites, F.col("site").eqNullSafe(F.col("of_site")))
+    return stored(joined.select("site", "path", shrunk(mean, F.col("site_good"), of_paths, noise / n).alias("path_good")), "posteriors"), overall
+
+
 def _logit(p: Column) -> Column:
     kept = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
     return F.ln(kept / (1 - kept))
 
 
+def with_site_evidence(scored: DataFrame, site: str = "source", path: str = "lang") -> DataFrame:
+    """Add ``path_good``, ``good`` and ``kept`` to stored rows with ``text_good``; see ``judged_documents``."""
+    posteriors, overall = site_posteriors(scored, site, path)
+    own = [F.col(f"row.`{name}`") for name in scored.columns if name not in ("path_good", "good", "kept")]
+    row = lambda name: F.col("row").getField(name)
+    joined = scored.select(F.struct("*").alias("row")).join(posteriors, row(site).eqNullSafe(F.col("site")) & row(path).eqNullSafe(F.col("path")))
+    good = 1 / (1 + F.exp(-(_logit(row("text_good")) + _logit(F.col("path_good")) - _logit(F.lit(overall)))))
+    return joined.select(*own, "path_good", good.alias("good"), (good >= 0.5 - 1e-9).alias("kept"))
+
+
 def judged_documents(docs: DataFrame, labels: DataFrame, site: str = "source", path: str = "lang") -> DataFrame:
     """Add ``good``, the probability that a document is good, and ``kept`` (one half or more).
 
     The classifier's mean over all documents is the global prior.  Each site's mean shrinks toward
-    it, and the mean of each path in a site shrinks toward the site's, the more the fewer documents
-    they have.  The path's posterior then replaces the prior inside the document's own odds.
+    it, and the mean of each path in a site toward the site's: the more, the fewer documents they
+    have and the less sites and paths differ beyond chance.  The path's posterior then replaces the
+    prior inside the document's own odds.
 
     Null sites and paths are groups of their own.  Texts without words carry no evidence of their
-    own beyond the classifier's constants.  Without labels all documents count as good.
+    own beyond the classifier's constants.  Without labels all documents count as good.  Repeated
+    rows are judged each, no rows give no rows, and own columns with the names of added ones
+    (``text_good`` and ``path_good`` too) are replaced.
     """
-    faults = docs.sparkSession.sparkContext.broadcast(fit_classifier(docs, labels))
-
-    def score(text: pa.Array) -> pa.Array:
-        shapes, words = _shapes(text)
-        good = np.ones(len(text))
-        for fault in faults.value:
-            good *= 1 - fault.chance(shapes, words)
-        return pa.array(good)
-
-    scored = docs.withColumn("text_good", F.arrow_udf(score, "double")("text"))
-    paths = stored(scored.groupBy(site, path).agg(F.sum("text_good").alias("sum"), F.count("*").alias("n")), "paths")
-    overall = paths.agg((F.sum("sum") / F.sum("n")).alias("overall"))
-    mean = overall.first()["overall"]
-    mean = F.lit(0.5 if mean is None else mean)
-    sites = paths.groupBy(site).agg(((F.sum("sum") + SITE_PRIOR * mean) / (F.sum("n") + SITE_PRIOR)).alias("site_good")).withColumnRenamed(site, "in_site")
-    posterior = stored(
-        paths.join(sites, F.col(site).eqNullSafe(F.col("in_site"))).select(
-            "in_site", F.col(path).alias("in_path"), ((F.col("sum") + PATH_PRIOR * F.col("site_good")) / (F.col("n") + PATH_PRIOR)).alias("path_good")
-        ),
-        "posteriors",
-    )
-    joined = scored.join(posterior, F.col(site).eqNullSafe(F.col("in_site")) & F.col(path).eqNullSafe(F.col("in_path")))
-    odds = _logit(F.col("text_good")) + _logit(F.col("path_good")) - _logit(mean)
-    good = 1 / (1 + F.exp(-odds))
-    return joined.withColumn("good", good).withColumn("kept", F.col("good") >= 0.5 - 1e-9).select(*docs.columns, "text_good", "path_good", "good", "kept")
+    return with_site_evidence(stored(scored_documents(docs, labels), "scored"), site, path)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality verdict on every document of ``documents``, learned from ``labels``."""
     docs, labels = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "labels"))
-    return judged_documents(docs.select("doc_id", "text", "source", "lang"), labels).drop("text")
+    scored = scored_documents(docs.select("doc_id", "text", "source", "lang"), labels)
+    return with_site_evidence(stored(scored.drop("text"), "scored"))
