@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,26 +169,61 @@ def test_classifier_tells_both_faults_on_unseen_documents(spark):
     assert quality_classifier.judged_documents(docs, labels.limit(0)).where("not kept").isEmpty()
 
 
+def test_sparse_sites_shrink_by_what_sites_differ(spark):
+    # Made up for the test: site means differ by 0.1 and rows of a site by 0.3, so one row tells a tenth of its site.
+    rng = np.random.default_rng(8)
+    level = rng.normal(0.5, 0.1, 400)
+    rows = [(f"s{k}", f"p{n % 2}", float(rng.normal(level[k], 0.3))) for k in range(400) for n in range(60)]
+    table = spark.createDataFrame([*rows, ("sparse", None, 1.5), (None, None, 0.5)], "source string, lang string, text_good double")
+    found, overall = quality_classifier.site_posteriors(table, "source", "lang")
+    means = {(row.site, row.path): row.path_good for row in found.collect()}
+    assert len(means) == 802 and abs(overall - level.mean()) < 0.01
+    assert 0.05 < (means["sparse", None] - overall) / (1.5 - overall) < 0.15
+    assert np.mean([abs(means[f"s{k}", "p0"] - level[k]) for k in range(400)]) < 0.04  # the plain means miss by 0.031 to 0.044
+
+    alike = table.withColumn("text_good", F.lit(0.25))
+    same, overall = quality_classifier.site_posteriors(alike, "source", "lang")
+    assert overall == pytest.approx(0.25) and same.where("abs(path_good - 0.25) > 1e-9").isEmpty()
+
+
+def plain_verdict(url: str | None, rules: dict[str, str]) -> tuple:
+    """Host, path, longest fitting rule and verdict, by trying every rule."""
+    rest = (url or "").partition("://")[2]
+    host = re.match("[^/?#]*", rest)[0]
+    path = re.match("[^?#]*", rest[len(host) :])[0]
+    host = "".join(c.lower() if "A" <= c <= "Z" else c for c in host)
+    fitting = []
+    for rule in rules:
+        name, slash, start = rule.partition("/")
+        if ("." + host).endswith("." + name) and path.startswith(slash + start):
+            fitting.append(rule)
+    best = max(fitting, key=len, default=None)
+    return host, path, best, rules.get(best, "allow")
+
+
 def test_urls_match_a_plain_rule_search(spark):
-    urls = ["http://a.EXAMPLE.com/en/1?x", "https://www.example.com/en/", "http://x.net/es/2#t", "http://com/", "x.com/", None, "ftp://org", "http://b.com"]
-    found = {row.url: (row.host, row.path, row.rule, row.verdict) for row in url_rules.judged_urls(spark.createDataFrame([(u,) for u in urls], "url string")).collect()}
-    assert found == {
-        urls[0]: ("a.example.com", "/en/1", "example.com/en/", "block"),
-        urls[1]: ("www.example.com", "/en/", "www.example.com/en/", "allow"),
-        urls[2]: ("x.net", "/es/2", "net/es/", "block"),
-        urls[3]: ("com", "/", "com/", "allow"),
-        urls[4]: ("", "", None, "allow"),
-        None: ("", "", None, "allow"),
-        urls[6]: ("org", "", None, "allow"),
-        urls[7]: ("b.com", "", None, "allow"),
-    }
+    rng = random.Random(4)
+    part = lambda: rng.choice(["a", "b", "com", "net", "É", "X"])
+    urls = [None, "", "x.com/", "ftp://org", "://", "http://com/", "http://a.com?b/a", "http://b://a.com/", "http://a.com./a", "http://a\n.com/a\nb"]
+    for _ in range(600):
+        host, path = (mark.join(part() for _ in range(rng.randint(1, 4))) for mark in "./")
+        urls.append(f"http://{host}{rng.choice(['', '/', '/' + path, '?q', '/' + path + '#t'])}")
+    names = {".".join(part().lower() for _ in range(rng.randint(1, 3))) + "/" + rng.choice(["", "a", "a/", "b/c", "com/"]) for _ in range(80)}
+    rules = {rule: rng.choice(["allow", "block"]) for rule in sorted(names)}
+    pages = spark.createDataFrame([(url, "own", "own") for url in urls], "url string, keys string, rule string")
+    for some in (rules, dict(url_rules.RULES), {}):
+        table = spark.createDataFrame([*some.items(), (None, "block")], "rule string, verdict string")
+        found = url_rules.judged_urls(pages, table)
+        assert found.columns == ["url", "keys", "host", "path", "rule", "verdict"]
+        assert Counter(map(tuple, found.drop("keys").collect())) == Counter((url, *plain_verdict(url, some)) for url in urls)
+    assert url_rules.judged_urls(pages.limit(0), table).isEmpty()
 
 
 def test_cascade_is_exact_over_its_universe(spark):
-    universe = spark.range(5000).select(F.xxhash64("id").alias("key"), (F.col("id") % 50 == 0).alias("listed"))
-    listed = universe.where("listed").toPandas()["key"].to_numpy()
-    cascade = url_rules.Cascade(listed, universe.select("key"))
-    assert universe.where(cascade.has(F.col("key")) != F.col("listed")).isEmpty()
+    universe = spark.range(50_000).select(F.xxhash64("id").alias("key"), (F.col("id") % 50 == 0).alias("listed"))
+    cascade = url_rules.Cascade(universe.where("listed"), universe.select("key"))
+    assert len(cascade.levels.value) > 2
+    assert universe.where(cascade.has(F.array("key"))[0] != F.col("listed")).isEmpty()
 
 
 def test_repeated_words_cover_every_window(spark):
