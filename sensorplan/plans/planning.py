@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorplan.operators import bundle_sets, geo, missing_buildings, refreshes, relevance, sizing
+from sensorplan.operators import bundle_sets, geo, missing_buildings, refreshes, relevance, rollout, sizing
 from sensorplan.plans.common import catalog, current_units, potential
 from sensorplan.plans.potential import POTENTIAL_CTES
 from sensorplan.session import run_dir
@@ -179,6 +179,11 @@ def cost_by_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relevance.cost_by_relevance(current_units(spark, tables_dir), catalog(spark, tables_dir))
 
 
+def use_case_rollout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In which order to introduce the use cases, and what each step adds to the investment."""
+    return rollout.use_case_rollout(current_units(spark, tables_dir), catalog(spark, tables_dir))
+
+
 def map_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All located buildings as grid cells of 100 m, 1, 10 and 100 km with their totals."""
     return geo.map_grid(potential(spark, tables_dir))
