@@ -25,6 +25,7 @@ from sensorplan.llm.texthash import BLOCK, buffers, mixed, powers, row_groups, r
 LENGTH = 50
 ANCHORS = (18, 40, LENGTH)  # bytes; the last step compares whole windows
 TEXT = ["doc", "text_key"]  # the hash of the whole text tells texts apart that share a document id, or have none
+ANCHOR_BITS = 40  # runs move once with every round; two anchors that meet in these bits only cost another look at their runs
 
 _RUN = "anchor long, run long, doc long, text_key long, place int, start int, windows int"
 _FOUND = "doc long, text_key long, place int, start int, windows int, repeated boolean"
@@ -105,7 +106,7 @@ def _known_repeats(key, run, doc, text, place, start, windows) -> pa.RecordBatch
     key, run, doc, text, place, start, known = (column[begin] for column in (key, run, doc, text, place, start, known))
     own = mixed(mixed(doc.astype(np.uint64)) + text.astype(np.uint64) + mixed((place + start).astype(np.uint64)))
     columns = {
-        "anchor": np.where(known, own, key).view(np.int64),
+        "anchor": (np.where(known, own, key) >> np.uint64(64 - ANCHOR_BITS) << np.uint64(64 - ANCHOR_BITS)).view(np.int64),
         "run": np.where(known, own, run).view(np.int64),
         "doc": doc,
         "text_key": text,
@@ -211,10 +212,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     A null text is empty.  Rows that share an id never remove each other's text.  A row
     without an id counts as later than all others.  An empty table gives an empty result.
     """
+    # Every run carries its text's key through the shuffles, so there is one only where ids alone do not tell texts apart.
+    told_apart = docs.agg(F.count_distinct("doc_id") == F.count(F.lit(1))).first()[0]
     marked = docs.select(
         "doc_id",
         F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"),
-        F.xxhash64("text").alias("text_key"),
+        (F.lit(0).cast("long") if told_apart else F.xxhash64("text")).alias("text_key"),
         F.lit(0).alias("place"),
         "text",
     )

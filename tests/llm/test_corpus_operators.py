@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +104,15 @@ def left_by_operator(docs) -> Counter:
     return Counter((row.doc_id, bytes(row.kept)) for row in repeated_passages.remove_repeated_passages(docs).collect())
 
 
+def test_runs_move_short_anchors():
+    words = np.random.default_rng(7).integers(97, 123, 4000, dtype=np.uint8).tobytes().decode()  # random letters, made up for this test
+    columns = {"text": [words], "doc": [1], "text_key": [0], "place": [0]}
+    runs = next(repeated_passages._runs(50, 18)(iter([pa.RecordBatch.from_pydict(columns)])))
+    anchors = runs.column("anchor").to_numpy()
+    assert len(np.unique(anchors)) > 100
+    assert not (anchors & ((1 << 24) - 1)).any()
+
+
 def test_repeated_passages_match_every_window(docs):
     assert left_by_operator(docs) == left_by_every_window(docs)
 
