@@ -1,10 +1,10 @@
 """All overview reports for the country and every municipality, from one pass over the potential.
 
-Every unit yields one line per report item it counts for.  Grouping sets add the
-lines up per building, for the country and for each municipality at once, which
-leaves one row per building and item, so buildings are counted exactly.  Sums
-combine within each map task, so a large municipality or estate costs no more
-than its number of tasks.
+Every unit yields one line per report item it counts for.  Lines are added up per
+municipality and usage within each map task, which leaves a small table whatever
+the number of units.  Only the exact numbers of buildings need a row per building:
+a unit's items follow from its usage, so a building's items are a few bit sets,
+one bit an item, joined over its units.
 """
 
 from __future__ import annotations
@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorplan.operators.reports import first_in_row
+from sensorplan.session import run_dir
 
 WIDE_COST = "decimal(22,2)"
 COUNTRY = "all"
 KEYS = ("scope", "report", "item", "category")
+SUMS = ("n_units", "quantity", "cost_min", "cost_max")
+BITS = 62  # items in one number of a bit set
 REPORT_COLUMNS = (*KEYS, "n_buildings", "n_units", "quantity", "cost_min", "cost_max")
 
 #: The columns of the potential that the reports read.
@@ -63,20 +66,53 @@ def report_lines(pot: DataFrame) -> DataFrame:
         _line("usage", F.when(housed, F.col("usage")), one, F.col("n_sensors"), costs),
         _line("facility", F.col("usage"), one, facilities, None),
     )
-    lines = [rows.select("building_id", "municipality", F.inline(part)) for rows, part in ((pot, whole), (pot.where(housed), sensors), (pot.where(housed), use_cases))]
+    lines = [rows.select("municipality", F.col("usage").alias("of_usage"), F.inline(part)) for rows, part in ((pot, whole), (pot.where(housed), sensors), (pot.where(housed), use_cases))]
     return reduce(DataFrame.unionByName, lines).where(F.col("item").isNotNull())
 
 
-def _totals(lines: DataFrame) -> DataFrame:
+def _scopes() -> Column:
+    """The country and, if known, the municipality."""
+    return F.explode(F.array_compact(F.array(F.lit(COUNTRY), "municipality"))).alias("scope")
+
+
+def _added_up(lines: DataFrame) -> DataFrame:
+    """The lines' sums per municipality, usage and item, written once since totals and items both start from them."""
+    sums = lines.groupBy("municipality", "of_usage", *KEYS[1:]).agg(*(F.sum(c).alias(c) for c in SUMS))
+    path = run_dir(lines.sparkSession, "dashboard_lines")
+    sums.write.parquet(path)
+    return lines.sparkSession.read.schema(sums.schema).parquet(path)
+
+
+def _building_counts(pot: DataFrame, sums: DataFrame) -> DataFrame:
+    """The exact number of buildings of every scope and item."""
+    spark = pot.sparkSession
+    known = sums.where("of_usage is not null and report != 'total'").select("of_usage", *KEYS[1:]).distinct().collect()
+    items = {item: k for k, item in enumerate(dict.fromkeys((row.report, row["item"], row.category) for row in known))}
+    n = len(items) // BITS + 1
+    of_usage: dict[str, list[int]] = {}
+    for row in known:
+        word, bit = divmod(items[row.report, row["item"], row.category], BITS)
+        of_usage.setdefault(row.of_usage, [0] * n)[word] |= 1 << bit
+    words = [f"items_{k}" for k in range(n)]
+    sets = spark.createDataFrame([(usage, *found) for usage, found in of_usage.items()], ", ".join(["usage string", *(f"{w} long" for w in words)]))
+    either = [F.bit_or(F.coalesce(w, F.lit(0).cast("long"))).alias(w) for w in words]
+    housed = pot.where(F.col("building_id").isNotNull()).select("building_id", "municipality", "usage")
+    parts = housed.join(F.broadcast(sets), "usage", "left").groupBy("building_id", "municipality").agg(*either)
+    buildings = parts.select("building_id", *words, _scopes()).groupBy("scope", "building_id").agg(*either)
+    alike = buildings.groupBy("scope", *words).agg(F.count(F.lit(1)).alias("n_buildings"))
+    # Every building counts in 'total', which has no bit.
+    listed = [("total", "", None, 0, None)] + [(*item, k // BITS, 1 << k % BITS) for item, k in items.items()]
+    listed = spark.createDataFrame(listed, "report string, item string, category string, word int, bit long")
+    has = F.col("bit").isNull() | (F.get(F.array(*words), F.col("word")).bitwiseAND(F.col("bit")) != 0)
+    return alike.join(F.broadcast(listed), has).groupBy(*KEYS).agg(F.sum("n_buildings").alias("n_buildings"))
+
+
+def _totals(pot: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines of every scope added up per item, with exact numbers of buildings."""
-    sums = ("n_units", "quantity", "cost_min", "cost_max")
-    item = ["building_id", "report", "item", "category"]
-    per_building = lines.groupingSets([[*item, "municipality"], item], *item, "municipality").agg(
-        F.grouping("municipality").alias("country"), *(F.sum(c).alias(c) for c in sums)
-    )
-    scope = F.when(F.col("country") == 1, COUNTRY).otherwise(F.col("municipality"))
-    scoped = per_building.select(scope.alias("scope"), *item, *sums).where(F.col("scope").isNotNull())
-    return scoped.groupBy(*KEYS).agg(F.count("building_id").alias("n_buildings"), *(F.sum(c).alias(c) for c in sums))
+    sums = _added_up(lines)
+    scoped = sums.select(_scopes(), *KEYS[1:], F.lit(0).cast("long").alias("n_buildings"), *SUMS)
+    counts = _building_counts(pot, sums).select(*KEYS, "n_buildings", *(F.lit(None).cast(scoped.schema[c].dataType).alias(c) for c in SUMS))
+    return scoped.unionByName(counts).groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in ("n_buildings", *SUMS)))
 
 
 def _top_buildings(pot: DataFrame, n: int) -> DataFrame:
@@ -100,9 +136,9 @@ def dashboard_reports(pot: DataFrame, top: int = 20) -> DataFrame:
     """Every overview report for the country (scope 'all') and each municipality: one row per scope, report and item."""
     spark = pot.sparkSession
     lines = report_lines(pot)
-    empty = spark.range(1).select(F.lit(None).cast("string").alias("building_id"), F.lit(None).cast("string").alias("municipality"), F.inline(
+    empty = spark.range(1).select(F.lit(None).cast("string").alias("municipality"), F.lit(None).cast("string").alias("of_usage"), F.inline(
         F.array(_line("total", F.lit(""), F.lit(0), F.lit(0), (F.lit(0), F.lit(0))))
     ))
-    rows = _totals(lines.unionByName(empty)).unionByName(_top_buildings(pot, top))
+    rows = _totals(pot, lines.unionByName(empty)).unionByName(_top_buildings(pot, top))
     money = {name: F.col(name).cast(WIDE_COST) for name in ("cost_min", "cost_max")}
     return rows.withColumns(money).select(*REPORT_COLUMNS)
