@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorplan.operators.building_need import sensor_need
 from sensorplan.operators.bundles import MOTION_SENSOR_ID, PRESENCE_SENSOR_ID
-from sensorplan.operators.drilldown import building_lines
 from sensorplan.sources.catalog import Catalog
 
 WIDE_COST = "decimal(22,2)"
 
 
-def equal_needs(pot: DataFrame) -> DataFrame:
+def equal_needs(pot: DataFrame, cat: Catalog | None = None) -> DataFrame:
     """Distinct building needs (sensor ids with quantities, by id) and how many buildings have each."""
-    need = building_lines(pot).groupBy("building_id", "sensor_id").agg(F.sum("qty").alias("qty")).where(F.col("qty") > 0)
-    whole = need.groupBy("building_id").agg(F.sort_array(F.collect_list(F.struct("sensor_id", "qty"))).alias("need"))
+    whole = sensor_need(pot, cat).select(F.filter("need", lambda s: s["qty"] > 0).alias("need")).where(F.size("need") > 0)
     return whole.groupBy("need").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -45,7 +44,7 @@ def bundle_candidates(pot: DataFrame, cat: Catalog) -> DataFrame:
 
     Presence and motion sensor never share a set, since bundles count them as one part.
     """
-    sets = sensor_sets(equal_needs(pot))
+    sets = sensor_sets(equal_needs(pot, cat))
     price = lambda name: F.sum(F.coalesce(name, F.lit(0)))
     prices = (
         sets.select("ids", F.explode("ids").alias("sensor_id"))
