@@ -33,6 +33,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorplan.operators.building_need import sensor_need
 from sensorplan.operators.bundles import bundle_parts, bundle_terms
 from sensorplan.operators.sizing import active_sensors
 from sensorplan.sources.catalog import Catalog
@@ -66,15 +67,10 @@ def _wide(c: Column) -> Column:
 def building_need(pot: DataFrame, cat: Catalog) -> DataFrame:
     """Per building and sensor type: the summed qty and the per-piece prices.
 
-    Only the quantity is aggregated, in a hash aggregation whose partial step
-    combines a building's units inside each map task, so the shuffle carries
-    at most one row per (building, sensor, task).  Names and prices come from
-    the small sensor table afterwards.
+    A building's quantities are added up in one row.  Names and prices come from the small
+    sensor table afterwards.
     """
-    lines = pot.filter(F.col("building_id").isNotNull()).select(
-        "building_id", F.inline(F.transform("sensors", lambda s: F.struct(s["sensor_id"].alias("sensor_id"), s["qty"].alias("qty"))))
-    )
-    qty = lines.groupBy("building_id", "sensor_id").agg(F.sum("qty").alias("qty"))
+    qty = sensor_need(pot, cat).select("building_id", F.inline("need"))
     return qty.join(cat.stored("active_sensors", active_sensors), "sensor_id")
 
 
@@ -172,7 +168,7 @@ def purchase_plan(pot: DataFrame, cat: Catalog) -> DataFrame:
     plan are compared with buying everything separately; the saving is never
     negative at maximum prices.
     """
-    need = building_need(pot, cat).repartition("building_id")
+    need = building_need(pot, cat)
     candidates = bundle_candidates(need, cat)
     positive = F.struct("gain_max", "gain_min") > F.struct(F.lit(0).cast(WIDE_COST), F.lit(0).cast(WIDE_COST))
     options = candidates.filter(positive).groupBy("building_id").agg(
