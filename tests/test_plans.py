@@ -78,3 +78,10 @@ def test_tiers_of_units_and_buildings_come_from_one_scan(spark, small_dir, plain
 def test_use_cases_of_buildings_come_from_one_scan(spark, small_dir, plain_plans):
     scans, _ = register_scans(drilldown.building_use_cases(spark, small_dir))
     assert len(scans) == 1
+
+
+def test_building_views_shuffle_one_row_a_building(spark, small_dir, plain_plans):
+    for view in (drilldown.building_breakdown, drilldown.building_shared_need, drilldown.building_matrix, drilldown.building_sensor_links):
+        _, text = register_scans(view(spark, small_dir))
+        assert "hashpartitioning(building_id#" in text
+        assert not re.search(r"hashpartitioning\(building_id#\d+, (use_case|sensor)#", text)
