@@ -85,3 +85,13 @@ def test_building_views_shuffle_one_row_a_building(spark, small_dir, plain_plans
         _, text = register_scans(view(spark, small_dir))
         assert "hashpartitioning(building_id#" in text
         assert not re.search(r"hashpartitioning\(building_id#\d+, (use_case|sensor)#", text)
+
+
+BUILDING_VIEWS = ("building_shared_need",)
+
+
+@pytest.mark.parametrize("view", BUILDING_VIEWS)
+def test_building_sums_are_as_few_as_one_usage_has_quantities(spark, small_dir, plain_plans, view):
+    _, text = register_scans(getattr(drilldown, view)(spark, small_dir))
+    sums = [line.count("partial_sum(") for line in text.split("\n") if "HashAggregate(keys=[building_id#" in line]
+    assert 0 < max(sums) <= 16
