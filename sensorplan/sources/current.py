@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorplan.operators import sizing
 from sensorplan.sources.catalog import Catalog
 from sensorplan.sources.keyed_table import KeyedTable
-from sensorplan.sources.register import merge_versions
+from sensorplan.sources.register import change_time, normalise_ids
 from sensorplan.sources.snapshots import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from sensorplan.sources.tables import REGISTER_UNITS
 
@@ -24,16 +24,11 @@ def potential_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def merge_units(units: KeyedTable, changes: DataFrame) -> DataFrame:
-    """Merge register rows into the current units; returns the units of every part rewritten.
+    """Merge register rows into the current units; returns the units they name, as now stored.
 
     The newest ``changed_at`` wins per unit, so late, repeated and already merged rows change nothing.
     """
-    return units.upsert(changes, merge_versions)
-
-
-def replace_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored units that ``changes`` does not hold, and all of ``changes``."""
-    return stored.join(changes.select("unit_id"), "unit_id", "left_anti").unionByName(changes)
+    return units.upsert(normalise_ids(changes), change_time())
 
 
 def refresh(units: KeyedTable, potential: KeyedTable, changes: DataFrame, cat: Catalog) -> None:
@@ -41,6 +36,5 @@ def refresh(units: KeyedTable, potential: KeyedTable, changes: DataFrame, cat: C
 
     Both tables rewrite only the parts that hold such units.
     """
-    touched = merge_units(units, changes).join(changes.select("unit_id").distinct(), "unit_id", "left_semi")
-    recomputed = sizing.compute_potential(touched, cat).withColumn("updated_at", F.current_timestamp())
-    potential.upsert(recomputed.select(*SNAPSHOT_COLUMNS), replace_rows)
+    recomputed = sizing.compute_potential(merge_units(units, changes), cat).withColumn("updated_at", F.current_timestamp())
+    potential.upsert(recomputed.select(*SNAPSHOT_COLUMNS))

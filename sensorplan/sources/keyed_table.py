@@ -10,7 +10,6 @@ previous state and a rerun starts from it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,12 +57,13 @@ class KeyedTable:
     def _parts_of(self, changes: DataFrame, parts: int) -> list[int]:
         return [row.part for row in changes.select(self._part(parts).alias("part")).distinct().collect()] if parts else []
 
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Replace the parts that hold keys of ``changes`` by ``merge(stored rows, changes)``; return those parts' rows.
+    def upsert(self, changes: DataFrame, order: Column | None = None) -> DataFrame:
+        """Merge ``changes`` into the parts that hold their keys; return the rows now stored for those keys.
 
-        ``merge`` keeps one row for every key it is given.  The first change sets the number of parts,
-        about one per ``ROWS_PER_PART`` rows and one per core at least.  It stays, so the manifest is small
-        enough for the driver.
+        Of all rows of a key, stored or new, the one with the greatest ``order`` stays; without an order
+        a new row replaces the stored one.  The first change sets the number of parts, about one per
+        ``ROWS_PER_PART`` rows and one per core at least.  It stays, so the manifest is small enough for
+        the driver.  Rows are shuffled once, to their part, and both merged and written there.
         """
         parts, folders = self._manifest()
         if not parts:
@@ -71,15 +71,17 @@ class KeyedTable:
         touched = self._parts_of(changes, parts)
         if not touched:
             return self._read([])
-        merged = merge(self._read([folders[part] for part in touched if part in folders]), changes)
-        data = f"{self.root}/data-{uuid.uuid4().hex}"
         columns = [field.name for field in self.schema.fields]
-        rows = merged.select(*columns, self._part(parts).alias("_part"))
-        rows.repartition("_part").write.partitionBy("_part").parquet(data)
+        stored = self._read([folders[part] for part in touched if part in folders])
+        both = stored.select(*columns, F.lit(False).alias("_new")).unionByName(changes.select(*columns, F.lit(True).alias("_new")))
+        in_parts = both.withColumn("_part", self._part(parts)).repartitionById(parts, "_part")
+        last = F.max_by(F.struct(*columns), F.col("_new") if order is None else order)
+        merged = in_parts.groupBy("_part", self.key).agg(last.alias("_row"), F.max("_new").alias("_new"))
+        data = f"{self.root}/data-{uuid.uuid4().hex}"
+        merged.select("_row.*", "_new", "_part").write.partitionBy("_part").parquet(data)
         written = {part: f"{data}/_part={part}" for part in touched}
         manifest = f"{self.root}/manifest-{uuid.uuid4().hex}"
         entries = [(parts, part, path) for part, path in sorted({**folders, **written}.items())]
         self.spark.createDataFrame(entries, MANIFEST).coalesce(1).write.json(manifest)
         publish(self.spark, self.root, manifest)
-        return self._read(list(written.values()))
-
+        return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("_new", T.BooleanType())])).parquet(*written.values()).where("_new").drop("_new")

@@ -157,13 +157,6 @@ def contributions(rows: DataFrame, cat: Catalog) -> DataFrame:
     return sizing.potential(newest.select("unit_id", "version", "v.*"), cat).select("unit_id", "version", *_FIGURES)
 
 
-def newer_contributions(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each unit's contribution from its newest version on either side."""
-    return stored.unionByName(changes).groupBy("unit_id").agg(
-        F.max("version").alias("version"), *(F.max_by(name, "version").alias(name) for name in _FIGURES)
-    )
-
-
 def total_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Per municipality, what newer contributions add and the ones they replace take away."""
     both = changes.alias("new").join(stored.alias("old"), "unit_id", "left")
@@ -201,7 +194,7 @@ def run_municipality_stream(
             change = total_changes(counted.touched_by(changes), changes)
             previous = _latest_totals(spark, versions, before=batch_id)
             snapshots.write_table(_added(previous.unionByName(change)), f"{versions}/v={batch_id}")
-        counted.upsert(changes, newer_contributions)
+        counted.upsert(changes, F.col("version"))
         changes.unpersist()
 
     rows = read_register_stream(spark, source, files_per_batch, file_glob)
