@@ -133,6 +133,14 @@ def test_a_change_rewrites_only_the_parts_it_touches(spark, odd_dir):
     assert set(units.read().inputFiles()) == after
 
 
+def test_a_merge_returns_only_the_units_it_names(spark, odd_dir):
+    root = fresh_root()
+    potential.latest_unit_versions(spark, odd_dir, root)
+    units = current.units_table(spark, root)
+    one = units.read().orderBy("unit_id").limit(1)
+    assert spark_rows(current.merge_units(units, one)) == spark_rows(one)
+
+
 def test_a_stopped_change_leaves_the_table_as_it_was(spark, odd_dir, monkeypatch):
     root = fresh_root()
     potential.latest_unit_versions(spark, odd_dir, root)
