@@ -87,7 +87,7 @@ def test_building_views_shuffle_one_row_a_building(spark, small_dir, plain_plans
         assert not re.search(r"hashpartitioning\(building_id#\d+, (use_case|sensor)#", text)
 
 
-BUILDING_VIEWS = ("building_shared_need", "building_matrix", "building_sensor_links", "building_use_cases", "building_sensors",)
+BUILDING_VIEWS = ("building_shared_need", "building_matrix", "building_sensor_links", "building_use_cases", "building_sensors")
 
 
 @pytest.mark.parametrize("view", BUILDING_VIEWS)
