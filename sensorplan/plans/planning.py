@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorplan.operators import bundle_sets, geo, missing_buildings, refreshes, relevance, rollout, sizing
-from sensorplan.plans.common import catalog, current_units, potential
+from sensorplan.plans.common import catalog, current_units, potential, potential_by_building
 from sensorplan.plans.potential import POTENTIAL_CTES
 from sensorplan.session import run_dir
 from sensorplan.sources.current import merge_units, units_table
@@ -171,7 +171,7 @@ def potential_history(
 def bundle_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair and triple of sensors that buildings need together, with pieces and separate prices."""
     cat = catalog(spark, tables_dir)
-    return bundle_sets.bundle_candidates(potential(spark, tables_dir, cat), cat)
+    return bundle_sets.bundle_candidates(potential_by_building(spark, tables_dir, cat), cat)
 
 
 def cost_by_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,3 +95,24 @@ def test_building_sums_are_as_few_as_one_usage_has_quantities(spark, small_dir,
     _, text = register_scans(getattr(drilldown, view)(spark, small_dir))
     sums = [line.count("partial_sum(") for line in text.split("\n") if "HashAggregate(keys=[building_id#" in line]
     assert 0 < max(sums) <= 16
+
+
+@pytest.fixture()
+def small_splits(spark):
+    """The register read in many splits, as a large one is."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+SHARED_OUT = ("building_matrix",)
+
+
+@pytest.mark.parametrize("view", SHARED_OUT)
+def test_a_larger_register_is_dealt_to_more_tasks(spark, small_dir, plain_plans, small_splits, view):
+    scans, text = register_scans(getattr(drilldown, view)(spark, small_dir))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for key in ("unit_id", "building_id"):
+        tasks = [int(n) for n in re.findall(rf"hashpartitioning\({key}#\d+L?, (\d+)\)", text)]
+        assert tasks and min(tasks) > usual
+    assert all(len(shuffles) <= 3 for _, shuffles in scans)
