@@ -105,7 +105,7 @@ def small_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-SHARED_OUT = ("building_matrix",)
+SHARED_OUT = ("building_matrix", "building_sensor_links")
 
 
 @pytest.mark.parametrize("view", SHARED_OUT)
