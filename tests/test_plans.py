@@ -105,7 +105,7 @@ def small_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-SHARED_OUT = ("building_matrix", "building_sensor_links", "building_use_cases")
+SHARED_OUT = ("building_matrix", "building_sensor_links", "building_use_cases", "building_sensors")
 
 
 @pytest.mark.parametrize("view", SHARED_OUT)
