@@ -23,8 +23,7 @@ making it worse, so only positive-gain candidates enter the search.
 Everything is built-in column expressions.  The need of a building is at
 most one entry per sensor type and its candidates at most one per active
 bundle, so the per-building arrays are bounded by the catalog, never by the
-number of units: a large estate is reduced by partial aggregation before the
-first shuffle.  The search enumerates only sets of pairwise disjoint
+number of units.  Bundles are matched within a building's row.  The search enumerates only sets of pairwise disjoint
 candidates, which, because most bundles share a sensor, are few.
 """
 
@@ -65,56 +64,83 @@ def _wide(c: Column) -> Column:
 
 
 def building_need(pot: DataFrame, cat: Catalog) -> DataFrame:
-    """Per building and sensor type: the summed qty and the per-piece prices.
+    """Per building: ``need``, the sensor types on sale that it needs, with the summed qty and per-piece prices.
 
     A building's quantities are added up in one row.  Names and prices come from the small
     sensor table afterwards.
     """
-    qty = sensor_need(pot, cat).select("building_id", F.inline("need"))
-    return qty.join(cat.stored("active_sensors", active_sensors), "sensor_id")
+    on_sale = cat.stored("active_sensors", active_sensors).select("sensor_id", "sensor", "price_min", "price_max")
+    listed = on_sale.agg(F.sort_array(F.collect_list(F.struct(*on_sale.columns))).alias("on_sale"))
+
+    def priced(n: Column) -> Column:
+        return F.transform(
+            F.filter("on_sale", lambda s: s["sensor_id"] == n["sensor_id"]),
+            lambda s: F.struct(
+                s["sensor_id"].alias("sensor_id"),
+                s["sensor"].alias("sensor"),
+                n["qty"].alias("qty"),
+                s["price_min"].alias("price_min"),
+                s["price_max"].alias("price_max"),
+            ),
+        )
+
+    need = sensor_need(pot, cat).crossJoin(F.broadcast(listed))
+    return need.select("building_id", F.flatten(F.transform("need", priced)).alias("need")).where(F.size("need") > 0)
 
 
-def bundle_candidates(need: DataFrame, cat: Catalog) -> DataFrame:
-    """Per building: every active, priced bundle whose parts it all needs, with qty and gains.
+def with_candidates(needs: DataFrame, cat: Catalog) -> DataFrame:
+    """Add ``options``: every active, priced bundle whose parts the building all needs and that saves money.
 
     ``covered`` lists the sensor ids one piece replaces; ``gain_max`` and
     ``gain_min`` are what buying it at full qty saves at maximum and at minimum
-    prices against buying the covered sensors separately.
+    prices against buying the covered sensors separately.  Bundles are matched
+    within the building's row, so nothing is spread over rows or shuffled.
     """
-    priced = F.col("bundle_min").isNotNull() & F.col("bundle_max").isNotNull()
-    terms = cat.stored("bundle_terms", bundle_terms).filter(priced).select("bundle_id", "bundle", "bundle_min", "bundle_max", "required")
-    parts = cat.stored("bundle_parts", bundle_parts).select("bundle_id", "sensor_id", "part")
-    parts = parts.join(terms.select("bundle_id"), "bundle_id", "left_semi")
-    matched = (
-        need.join(parts, "sensor_id")
-        .groupBy("building_id", "bundle_id")
-        .agg(
-            F.size(F.collect_set("part")).alias("found"),
-            F.min("qty").alias("qty"),
-            F.array_sort(F.collect_set("part")).alias("parts"),
-            F.array_sort(F.collect_list("sensor_id")).alias("covered"),
-            F.array_sort(F.collect_list("sensor")).alias("replaces"),
-            _wide(F.sum(F.coalesce("price_min", F.lit(0)))).alias("covered_min"),
-            _wide(F.sum(F.coalesce("price_max", F.lit(0)))).alias("covered_max"),
-        )
-        .join(terms, "bundle_id")
-        .filter((F.col("found") == F.col("required")) & (F.col("qty") > 0))
-    )
-    q = F.col("qty").cast("decimal(20,0)")
-    return matched.select(
-        "building_id",
-        "bundle_id",
-        "bundle",
-        F.col("qty").cast("bigint").alias("qty"),
-        "parts",
-        "covered",
-        "replaces",
-        _wide(F.col("bundle_min") * q).alias("cost_min"),
-        _wide(F.col("bundle_max") * q).alias("cost_max"),
-        _wide((F.col("covered_min") - F.col("bundle_min")) * q).alias("gain_min"),
-        _wide((F.col("covered_max") - F.col("bundle_max")) * q).alias("gain_max"),
+    both_prices = F.col("bundle_min").isNotNull() & F.col("bundle_max").isNotNull()
+    terms = cat.stored("bundle_terms", bundle_terms).filter(both_prices).select("bundle_id", "bundle", "bundle_min", "bundle_max", "required")
+    parts = cat.stored("bundle_parts", bundle_parts).groupBy("bundle_id").agg(F.collect_list(F.struct("sensor_id", "part")).alias("parts"))
+    offered = terms.join(parts, "bundle_id").agg(
+        F.sort_array(F.collect_list(F.struct("bundle_id", "bundle", "bundle_min", "bundle_max", "required", "parts"))).alias("offered")
     )
 
+    def match(b: Column) -> Column:
+        needed = lambda p: F.transform(F.filter("need", lambda s: s["sensor_id"] == p["sensor_id"]), lambda s: F.struct(p["part"].alias("part"), s.alias("s")))
+        return F.struct(b.alias("b"), F.flatten(F.transform(b["parts"], needed)).alias("found"))
+
+    def separately(found: Column, price: str) -> Column:
+        return F.aggregate(found, F.lit(0).cast(WIDE_COST), lambda acc, f: _wide(acc + F.coalesce(f["s"][price], F.lit(0))))
+
+    def with_sums(m: Column) -> Column:
+        return F.struct(
+            m["b"].alias("b"),
+            F.array_sort(F.array_distinct(m["found"]["part"])).alias("parts"),
+            F.array_min(m["found"]["s"]["qty"]).alias("qty"),
+            F.array_sort(m["found"]["s"]["sensor_id"]).alias("covered"),
+            F.array_sort(F.array_compact(m["found"]["s"]["sensor"])).alias("replaces"),
+            separately(m["found"], "price_min").alias("covered_min"),
+            separately(m["found"], "price_max").alias("covered_max"),
+        )
+
+    def option(m: Column) -> Column:
+        q = m["qty"].cast("decimal(20,0)")
+        return F.struct(
+            m["b"]["bundle_id"].alias("bundle_id"),
+            m["b"]["bundle"].alias("bundle"),
+            m["qty"].alias("qty"),
+            m["parts"].alias("parts"),
+            m["covered"].alias("covered"),
+            m["replaces"].alias("replaces"),
+            _wide(m["b"]["bundle_min"] * q).alias("cost_min"),
+            _wide(m["b"]["bundle_max"] * q).alias("cost_max"),
+            _wide((m["covered_min"] - m["b"]["bundle_min"]) * q).alias("gain_min"),
+            _wide((m["covered_max"] - m["b"]["bundle_max"]) * q).alias("gain_max"),
+        )
+
+    complete = lambda m: (F.size(m["parts"]) == m["b"]["required"]) & (m["qty"] > 0)
+    matched = F.filter(F.transform(F.transform("offered", match), with_sums), complete)
+    gains = lambda o: (o["gain_max"] > 0) | ((o["gain_max"] == 0) & (o["gain_min"] > 0))
+    return needs.crossJoin(F.broadcast(offered)).select("building_id", "need", F.filter(F.transform(matched, option), gains).alias("options"))
+
 
 def _disjoint_sets(options: Column) -> Column:
     """Every set of pairwise disjoint options, with its summed gains.
@@ -168,21 +194,7 @@ def purchase_plan(pot: DataFrame, cat: Catalog) -> DataFrame:
     plan are compared with buying everything separately; the saving is never
     negative at maximum prices.
     """
-    need = building_need(pot, cat)
-    candidates = bundle_candidates(need, cat)
-    positive = F.struct("gain_max", "gain_min") > F.struct(F.lit(0).cast(WIDE_COST), F.lit(0).cast(WIDE_COST))
-    options = candidates.filter(positive).groupBy("building_id").agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct("bundle_id", "bundle", "qty", "parts", "covered", "replaces", "cost_min", "cost_max", "gain_min", "gain_max")
-            )
-        ).alias("options")
-    )
-    needs = need.groupBy("building_id").agg(
-        F.array_sort(F.collect_list(F.struct("sensor_id", "sensor", "qty", "price_min", "price_max"))).alias("need")
-    )
-    empty = F.array().cast(options.schema["options"].dataType)
-    df = needs.join(options, "building_id", "left").withColumn("options", F.coalesce("options", empty))
+    df = with_candidates(building_need(pot, cat), cat)
     df = df.withColumn("_sets", _disjoint_sets(F.col("options")))
     df = df.withColumn("_best", F.transform(_best_of(F.col("_sets")), lambda i: -i))
     # The one-element array has the search run once a building; inside the filter it would run for every option.

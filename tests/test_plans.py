@@ -105,7 +105,7 @@ def small_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-SHARED_OUT = ("building_matrix", "building_sensor_links", "building_use_cases", "building_sensors")
+SHARED_OUT = ("building_matrix", "building_sensor_links", "building_use_cases", "building_sensors", "bundle_plan_by_municipality")
 
 
 @pytest.mark.parametrize("view", SHARED_OUT)
@@ -116,3 +116,8 @@ def test_a_larger_register_is_dealt_to_more_tasks(spark, small_dir, plain_plans,
         tasks = [int(n) for n in re.findall(rf"hashpartitioning\({key}#\d+L?, (\d+)\)", text)]
         assert tasks and min(tasks) > usual
     assert all(len(shuffles) <= 3 for _, shuffles in scans)
+
+
+def test_bundles_are_matched_within_a_buildings_row(spark, small_dir, plain_plans):
+    _, text = register_scans(drilldown.bundle_plan_by_municipality(spark, small_dir))
+    assert not re.search(r"keys=\[building_id#\d+, bundle_id#", text)
